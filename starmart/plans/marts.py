@@ -142,3 +142,95 @@ def build_all(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
             fact, star["dim_supplier"], star["dim_product"]),
         "mart_product_quality": mart_product_quality(fact, star["dim_product"]),
     }
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# Each mart written the direct way: join first, group on key and attributes,
+# windows without partitioning.  Exact half-even cents come from integer
+# arithmetic (DuckDB would divide decimals in floating point).
+
+def _mart_ctes() -> list[str]:
+    from starmart.plans.sqltext import half_even_cents, mean_price_cents
+    from starmart.plans.star import star_ctes
+
+    def rank(a: str, b: str) -> str:
+        return f"CAST(dense_rank() OVER (ORDER BY {a} DESC NULLS LAST, {b} DESC NULLS LAST) AS INTEGER)"
+
+    product = (
+        "mps_base AS (SELECT f.product_id, d.name AS product_name, d.category AS product_category, "
+        "CAST(sum(f.total_price) AS DECIMAL(22,2)) AS total_revenue, "
+        "CAST(sum(f.sale_quantity) AS BIGINT) AS total_units_sold, count(*) AS sales_count, "
+        "d.rating AS product_rating, d.reviews AS product_reviews "
+        "FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id "
+        "GROUP BY f.product_id, d.name, d.category, d.rating, d.reviews), "
+        "mart_product_sales AS (SELECT product_id, product_name, product_category, total_revenue, "
+        "total_units_sold, sales_count, product_rating, product_reviews, "
+        f"{rank('total_units_sold', 'total_revenue')} AS rank_by_units, "
+        f"{rank('total_revenue', 'total_units_sold')} AS rank_by_revenue, "
+        "CAST(sum(total_revenue) OVER (PARTITION BY product_category) AS DECIMAL(32,2)) "
+        "AS category_total_revenue FROM mps_base)"
+    )
+    customer = (
+        "mcs_base AS (SELECT f.customer_id, d.country AS customer_country, "
+        "CAST(sum(f.total_price) AS DECIMAL(22,2)) AS total_spent, count(*) AS orders_count "
+        "FROM fact_sales f LEFT JOIN dim_customer d ON f.customer_id = d.customer_id "
+        "GROUP BY f.customer_id, d.country), "
+        "mart_customer_sales AS (SELECT customer_id, customer_country, total_spent, orders_count, "
+        f"CAST({half_even_cents('total_spent', 'orders_count')} AS DECIMAL(23,2)) AS avg_check, "
+        f"{rank('total_spent', 'orders_count')} AS rank_by_total_spent FROM mcs_base)"
+    )
+    time = (
+        "mts_base AS (SELECT d.year, d.month, CAST(sum(f.total_price) AS DECIMAL(22,2)) "
+        "AS total_revenue, count(*) AS orders_count "
+        "FROM fact_sales f LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year, d.month), "
+        "mart_time_sales AS (SELECT year, month, total_revenue, orders_count, "
+        f"CAST({half_even_cents('total_revenue', 'orders_count')} AS DECIMAL(23,2)) "
+        "AS avg_order_value FROM mts_base)"
+    )
+    store = (
+        "mss_base AS (SELECT f.store_key, d.name AS store_name, d.city AS store_city, "
+        "d.country AS store_country, CAST(sum(f.total_price) AS DECIMAL(22,2)) AS total_revenue, "
+        "count(*) AS orders_count FROM fact_sales f LEFT JOIN dim_store d ON f.store_key = d.store_key "
+        "GROUP BY f.store_key, d.name, d.city, d.country), "
+        "mart_store_sales AS (SELECT store_key, store_name, store_city, store_country, total_revenue, "
+        f"orders_count, CAST({half_even_cents('total_revenue', 'orders_count')} AS DECIMAL(23,2)) "
+        f"AS avg_check, {rank('total_revenue', 'orders_count')} AS rank_by_revenue FROM mss_base)"
+    )
+    supplier = (
+        "msu_base AS (SELECT f.supplier_key, s.name AS supplier_name, s.country AS supplier_country, "
+        "CAST(sum(f.total_price) AS DECIMAL(22,2)) AS total_revenue, count(*) AS orders_count, "
+        "sum(p.price) AS _price_sum, count(p.price) AS _priced "
+        "FROM fact_sales f LEFT JOIN dim_supplier s ON f.supplier_key = s.supplier_key "
+        "LEFT JOIN dim_product p ON f.product_id = p.product_id "
+        "GROUP BY f.supplier_key, s.name, s.country), "
+        "mart_supplier_sales AS (SELECT supplier_key, supplier_name, supplier_country, total_revenue, "
+        f"orders_count, CAST({mean_price_cents('_price_sum', '_priced')} AS DECIMAL(13,2)) "
+        f"AS avg_product_price, {rank('total_revenue', 'orders_count')} AS rank_by_revenue "
+        "FROM msu_base)"
+    )
+    quality = (
+        "mart_product_quality AS (SELECT f.product_id, d.name AS product_name, d.rating AS avg_rating, "
+        "d.reviews AS product_reviews, CAST(sum(f.sale_quantity) AS BIGINT) AS total_units_sold, "
+        "CAST(sum(f.total_price) AS DECIMAL(22,2)) AS total_revenue "
+        "FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id "
+        "GROUP BY f.product_id, d.name, d.rating, d.reviews)"
+    )
+    return [*star_ctes(), product, customer, time, store, supplier, quality]
+
+
+MART_CTES: list[str] = _mart_ctes()
+
+
+def mart_sql(body: str) -> str:
+    """A statement over the star tables and marts, defined as CTEs over ``mock_data``."""
+    from starmart.plans.sqltext import with_ctes
+
+    return with_ctes(*MART_CTES, body=body)
+
+
+MART_PRODUCT_SALES_SQL = mart_sql("SELECT * FROM mart_product_sales")
+MART_CUSTOMER_SALES_SQL = mart_sql("SELECT * FROM mart_customer_sales")
+MART_TIME_SALES_SQL = mart_sql("SELECT * FROM mart_time_sales")
+MART_STORE_SALES_SQL = mart_sql("SELECT * FROM mart_store_sales")
+MART_SUPPLIER_SALES_SQL = mart_sql("SELECT * FROM mart_supplier_sales")
+MART_PRODUCT_QUALITY_SQL = mart_sql("SELECT * FROM mart_product_quality")

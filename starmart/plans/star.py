@@ -161,3 +161,72 @@ def star_tables(typed: DataFrame) -> dict[str, DataFrame]:
     out["dim_date"] = dim_date(typed)
     out["fact_sales"] = fact_sales(typed)
     return out
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The same tables written as plain SQL over the staging view ``mock_data``:
+# survivors by ``row_number()`` over the full sort order instead of a ``min``
+# aggregate.  Tests run these on DuckDB and compare with the Spark builders.
+
+def _dimension_cte(name: str) -> str:
+    spec = DIMENSIONS[name]
+    key_out, key_in = spec["key"]
+    attrs = [(out, src) for out, src in spec["attributes"]]
+    picked = ", ".join(f"{src} AS {out}" for out, src in attrs)
+    order = ", ".join(
+        ["sale_date_dt ASC NULLS LAST", "sale_row_id ASC"]
+        + [f"{src} ASC NULLS FIRST" for _, src in attrs])
+    casts = ", ".join(f"CAST({c} AS {_duck(t)}) AS {c}" for c, t in STAR_TABLES[name])
+    return (
+        f"{name} AS (SELECT {casts} FROM (SELECT {key_in} AS {key_out}, {picked}, "
+        f"row_number() OVER (PARTITION BY {key_in} ORDER BY {order}) AS _rn "
+        f"FROM typed WHERE {key_in} IS NOT NULL) WHERE _rn = 1)"
+    )
+
+
+def _duck(spark_type: str) -> str:
+    """DuckDB spelling of a declared column type."""
+    t = spark_type.lower()
+    return {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "date": "DATE",
+            "double": "DOUBLE", "boolean": "BOOLEAN", "timestamp": "TIMESTAMP"}.get(
+        t, t.upper())
+
+
+DIM_DATE_CTE = (
+    "dim_date AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, "
+    "d AS full_date, CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month, "
+    "CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, "
+    "CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week "
+    "FROM (SELECT DISTINCT sale_date_dt AS d FROM typed WHERE sale_date_dt IS NOT NULL))"
+)
+
+FACT_SALES_CTE = (
+    "fact_sales AS (SELECT sale_row_id, sale_customer_id_int AS customer_id, "
+    "sale_seller_id_int AS seller_id, sale_product_id_int AS product_id, store_key, supplier_key, "
+    "CAST(year(sale_date_dt) * 10000 + month(sale_date_dt) * 100 + day(sale_date_dt) AS INTEGER) "
+    "AS date_key, sale_quantity_int AS sale_quantity, sale_total_price_dec AS total_price "
+    "FROM typed)"
+)
+
+
+def star_ctes() -> list[str]:
+    """CTE texts defining ``typed`` and the seven star tables."""
+    from starmart.plans.sqltext import typed_cte
+
+    return [typed_cte(), *[_dimension_cte(n) for n in DIMENSION_NAMES], DIM_DATE_CTE,
+            FACT_SALES_CTE]
+
+
+def _star_sql(name: str) -> str:
+    from starmart.plans.sqltext import with_ctes
+
+    return with_ctes(*star_ctes(), body=f"SELECT * FROM {name}")
+
+
+DIM_CUSTOMER_SQL = _star_sql("dim_customer")
+DIM_SELLER_SQL = _star_sql("dim_seller")
+DIM_SUPPLIER_SQL = _star_sql("dim_supplier")
+DIM_STORE_SQL = _star_sql("dim_store")
+DIM_PRODUCT_SQL = _star_sql("dim_product")
+DIM_DATE_SQL = _star_sql("dim_date")
+FACT_SALES_SQL = _star_sql("fact_sales")
