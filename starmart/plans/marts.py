@@ -234,3 +234,6 @@ MART_TIME_SALES_SQL = mart_sql("SELECT * FROM mart_time_sales")
 MART_STORE_SALES_SQL = mart_sql("SELECT * FROM mart_store_sales")
 MART_SUPPLIER_SALES_SQL = mart_sql("SELECT * FROM mart_supplier_sales")
 MART_PRODUCT_QUALITY_SQL = mart_sql("SELECT * FROM mart_product_quality")
+GLOBAL_DENSE_RANK_SQL = mart_sql(
+    "SELECT product_id, CAST(dense_rank() OVER (ORDER BY total_units_sold DESC NULLS LAST, "
+    "total_revenue DESC NULLS LAST) AS INTEGER) AS rank FROM mart_product_sales")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.rounding import pct_change
 from starmart.operators.grouping import labelled_counts, top_k
+from starmart.plans.marts import mart_sql
 from starmart.schemas import MART_LINES_COLUMN, MART_REVENUE_COLUMN, conform, spec
 
 
@@ -279,3 +280,132 @@ def mart_reconciliation(fact: DataFrame, marts: dict[str, DataFrame]) -> DataFra
     return conform(out, spec(
         "mart string, fact_revenue decimal(38,2), mart_revenue decimal(38,2), fact_rows bigint, "
         "mart_rows_counted bigint, balanced boolean"))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# Each report as a statement over the marts (defined as CTEs over mock_data).
+
+def _top_sql(mart: str, key: str, rank: str, k: int, cols: str) -> str:
+    return mart_sql(
+        f"SELECT CAST(row_number() OVER (ORDER BY {rank}, {key}) AS INTEGER) AS position, {cols} "
+        f"FROM {mart} WHERE {key} IS NOT NULL ORDER BY {rank}, {key} LIMIT {k}")
+
+
+def _pct_sql(new: str, old: str) -> str:
+    return (f"(CASE WHEN {old} IS NULL OR {old} = 0 THEN NULL ELSE "
+            f"CAST({new} - {old} AS DOUBLE) * 100.0 / CAST({old} AS DOUBLE) END)")
+
+
+def _corr_sql(x: str, y: str) -> str:
+    xv = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN CAST({x} AS DOUBLE) END"
+    yv = f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL THEN CAST({y} AS DOUBLE) END"
+    denom = f"(stddev_samp({xv}) * stddev_samp({yv}))"
+    return f"round(CASE WHEN {denom} > 0 THEN covar_samp({xv}, {yv}) / {denom} END, 6)"
+
+
+TOP_PRODUCTS_SQL = _top_sql(
+    "mart_product_sales", "product_id", "rank_by_units", 10,
+    "product_id, product_name, product_category, total_units_sold, total_revenue, rank_by_units")
+TOP_CUSTOMERS_SQL = _top_sql(
+    "mart_customer_sales", "customer_id", "rank_by_total_spent", 10,
+    "customer_id, customer_country, total_spent, orders_count, rank_by_total_spent")
+TOP_STORES_SQL = _top_sql(
+    "mart_store_sales", "store_key", "rank_by_revenue", 5,
+    "store_key, store_name, store_city, store_country, total_revenue, orders_count, "
+    "rank_by_revenue")
+TOP_SUPPLIERS_SQL = _top_sql(
+    "mart_supplier_sales", "supplier_key", "rank_by_revenue", 5,
+    "supplier_key, supplier_name, supplier_country, total_revenue, orders_count, rank_by_revenue")
+REVENUE_BY_CATEGORY_SQL = mart_sql(
+    "SELECT product_category, CAST(sum(total_revenue) AS DECIMAL(32,2)) AS total_revenue, "
+    "count(*) AS products FROM mart_product_sales GROUP BY product_category")
+PRODUCT_RATING_REVIEWS_SQL = mart_sql(
+    "SELECT product_id, product_name, product_rating, product_reviews FROM mart_product_sales "
+    "WHERE product_id IS NOT NULL")
+CUSTOMERS_BY_COUNTRY_SQL = mart_sql(
+    "SELECT customer_country, count(*) AS customers, "
+    "CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) AS share, "
+    "CAST(sum(total_spent) AS DECIMAL(32,2)) AS total_spent FROM mart_customer_sales "
+    "WHERE customer_id IS NOT NULL GROUP BY customer_country")
+CUSTOMER_AVG_CHECK_SQL = mart_sql(
+    "SELECT customer_id, avg_check, total_spent, orders_count FROM mart_customer_sales "
+    "WHERE customer_id IS NOT NULL")
+SALES_TRENDS_SQL = mart_sql(
+    "SELECT 'month' AS level, year, month, CAST(total_revenue AS DECIMAL(32,2)) AS total_revenue, "
+    "orders_count FROM mart_time_sales WHERE year IS NOT NULL UNION ALL "
+    "SELECT 'year', year, CAST(NULL AS INTEGER), CAST(sum(total_revenue) AS DECIMAL(32,2)), "
+    "CAST(sum(orders_count) AS BIGINT) FROM mart_time_sales WHERE year IS NOT NULL GROUP BY year")
+REVENUE_PERIOD_COMPARISON_SQL = mart_sql(
+    "SELECT m.year, m.month, m.total_revenue, p.total_revenue AS prev_month_revenue, "
+    "CAST(m.total_revenue - p.total_revenue AS DECIMAL(23,2)) AS prev_month_change, "
+    f"{_pct_sql('m.total_revenue', 'p.total_revenue')} AS prev_month_pct, "
+    "y.total_revenue AS year_ago_revenue, "
+    "CAST(m.total_revenue - y.total_revenue AS DECIMAL(23,2)) AS year_ago_change, "
+    f"{_pct_sql('m.total_revenue', 'y.total_revenue')} AS year_ago_pct "
+    "FROM mart_time_sales m "
+    "LEFT JOIN mart_time_sales p ON p.year * 12 + p.month = m.year * 12 + m.month - 1 "
+    "LEFT JOIN mart_time_sales y ON y.year = m.year - 1 AND y.month = m.month "
+    "WHERE m.year IS NOT NULL AND m.month IS NOT NULL")
+MONTHLY_AVG_ORDER_SQL = mart_sql(
+    "SELECT year, month, avg_order_value, orders_count FROM mart_time_sales")
+SALES_BY_STORE_GEOGRAPHY_SQL = mart_sql(
+    "SELECT 'city' AS level, store_country, store_city, "
+    "CAST(sum(total_revenue) AS DECIMAL(32,2)) AS total_revenue, "
+    "CAST(sum(orders_count) AS BIGINT) AS orders_count, count(*) AS stores "
+    "FROM mart_store_sales GROUP BY store_country, store_city UNION ALL "
+    "SELECT 'country', store_country, CAST(NULL AS VARCHAR), "
+    "CAST(sum(total_revenue) AS DECIMAL(32,2)), CAST(sum(orders_count) AS BIGINT), count(*) "
+    "FROM mart_store_sales GROUP BY store_country")
+STORE_AVG_CHECK_SQL = mart_sql(
+    "SELECT store_key, store_name, avg_check, orders_count FROM mart_store_sales")
+SUPPLIER_AVG_PRICE_SQL = mart_sql(
+    "SELECT supplier_key, supplier_name, avg_product_price FROM mart_supplier_sales")
+SALES_BY_SUPPLIER_COUNTRY_SQL = mart_sql(
+    "SELECT supplier_country, CAST(sum(total_revenue) AS DECIMAL(32,2)) AS total_revenue, "
+    "CAST(sum(orders_count) AS BIGINT) AS orders_count, count(*) AS suppliers "
+    "FROM mart_supplier_sales GROUP BY supplier_country")
+RATING_EXTREMES_SQL = mart_sql(
+    "SELECT * FROM (SELECT 'highest' AS extreme, "
+    "CAST(row_number() OVER (ORDER BY avg_rating DESC, product_id) AS INTEGER) AS position, "
+    "product_id, product_name, avg_rating, product_reviews, total_units_sold "
+    "FROM mart_product_quality WHERE product_id IS NOT NULL AND avg_rating IS NOT NULL) "
+    "WHERE position <= 10 UNION ALL "
+    "SELECT * FROM (SELECT 'lowest' AS extreme, "
+    "CAST(row_number() OVER (ORDER BY avg_rating ASC, product_id) AS INTEGER) AS position, "
+    "product_id, product_name, avg_rating, product_reviews, total_units_sold "
+    "FROM mart_product_quality WHERE product_id IS NOT NULL AND avg_rating IS NOT NULL) "
+    "WHERE position <= 10")
+RATING_SALES_CORRELATION_SQL = mart_sql(
+    f"SELECT {_corr_sql('avg_rating', 'total_units_sold')} AS units_corr, "
+    "count(CASE WHEN avg_rating IS NOT NULL AND total_units_sold IS NOT NULL THEN 1 END) AS units_n, "
+    f"{_corr_sql('avg_rating', 'total_revenue')} AS revenue_corr, "
+    "count(CASE WHEN avg_rating IS NOT NULL AND total_revenue IS NOT NULL THEN 1 END) AS revenue_n "
+    "FROM mart_product_quality WHERE product_id IS NOT NULL")
+MOST_REVIEWED_PRODUCTS_SQL = mart_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY product_reviews DESC NULLS LAST, product_id) "
+    "AS INTEGER) AS position, product_id, product_name, product_reviews, avg_rating, "
+    "total_units_sold FROM mart_product_quality WHERE product_id IS NOT NULL "
+    "ORDER BY product_reviews DESC NULLS LAST, product_id LIMIT 10")
+PREVIEW_ROWS_SQL = mart_sql(
+    "SELECT * FROM mart_product_quality WHERE product_id IS NOT NULL ORDER BY product_id LIMIT 5")
+_MART_LIST = ", ".join(f"('{n}', (SELECT count(*) FROM {n}))" for n in MART_REVENUE_COLUMN)
+MART_ROW_COUNTS_SQL = mart_sql(
+    f"SELECT mart, CAST(row_count AS BIGINT) AS row_count FROM (VALUES {_MART_LIST}) "
+    "AS t(mart, row_count)")
+_TABLE_NAMES = ("mock_data", "dim_customer", "dim_seller", "dim_supplier", "dim_store",
+                "dim_product", "dim_date", "fact_sales", *MART_REVENUE_COLUMN)
+TABLE_COUNTS_SQL = mart_sql(
+    "SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (VALUES "
+    + ", ".join(f"('{n}', (SELECT count(*) FROM {n}))" for n in _TABLE_NAMES)
+    + ") AS t(table_name, row_count)")
+MART_RECONCILIATION_SQL = mart_sql(
+    "SELECT mart, fr AS fact_revenue, mr AS mart_revenue, fn AS fact_rows, "
+    "mn AS mart_rows_counted, (fr IS NOT DISTINCT FROM mr) AND (mn IS NULL OR mn = fn) AS balanced "
+    "FROM (VALUES "
+    + ", ".join(
+        f"('{n}', (SELECT CAST(sum({MART_REVENUE_COLUMN[n]}) AS DECIMAL(38,2)) FROM {n}), "
+        + (f"(SELECT CAST(sum({MART_LINES_COLUMN[n]}) AS BIGINT) FROM {n}))"
+           if MART_LINES_COLUMN[n] else "CAST(NULL AS BIGINT))")
+        for n in MART_REVENUE_COLUMN)
+    + ") AS t(mart, mr, mn), (SELECT CAST(sum(total_price) AS DECIMAL(38,2)) AS fr, "
+    "count(*) AS fn FROM fact_sales)")
