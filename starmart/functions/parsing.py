@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 DATE_PATTERN = "M/d/yyyy"
 
 # Characters the integer cast ignores around a value: ASCII control characters and space.
-_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CHARS = "".join(chr(i) for i in range(0x21))
 # Optional sign, digits, optional fraction: the shape the integer cast accepts.
 _INT_SHAPE = r"^[+-]?[0-9]*(\.[0-9]*)?$"
 
 
 def parse_int(text: Column) -> Column:
     """Lenient text-to-int parse: trims, truncates a fraction, NULL on junk or overflow."""
-    trimmed = F.regexp_replace(text, _EDGE, "")
-    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]*)", 1)
+    trimmed = F.btrim(text, F.lit(_EDGE_CHARS))
+    whole = F.substring_index(trimmed, ".", 1)
     well_formed = trimmed.rlike(_INT_SHAPE) & ~trimmed.isin("", "+", "-")
     return F.when(
         well_formed,

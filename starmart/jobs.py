@@ -87,12 +87,12 @@ def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    star = wh.star(spark, folder)
+    star = wh.star(spark, folder, stored=True)
     return reports.mart_reconciliation(star["fact_sales"], wh.marts_of(star))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    star = wh.star(spark, folder)
+    star = wh.star(spark, folder, stored=True)
     tables = {"mock_data": wh.staging(spark, folder)}
     tables.update({name: star[name] for name in (
         "dim_customer", "dim_seller", "dim_supplier", "dim_store", "dim_product", "dim_date",

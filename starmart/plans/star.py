@@ -155,6 +155,17 @@ def fact_sales(typed: DataFrame) -> DataFrame:
         STAR_TABLES["fact_sales"])
 
 
+def star_table(typed: DataFrame, name: str) -> DataFrame:
+    """One star table by name."""
+    if name in DIMENSIONS:
+        return dimension(typed, name)
+    if name == "dim_date":
+        return dim_date(typed)
+    if name == "fact_sales":
+        return fact_sales(typed)
+    raise KeyError(name)
+
+
 def star_tables(typed: DataFrame) -> dict[str, DataFrame]:
     """All seven star tables, lazily, keyed by table name."""
     out = {name: dimension(typed, name) for name in DIMENSION_NAMES}

@@ -173,9 +173,40 @@ MART_LINES_COLUMN: dict[str, str | None] = {
 }
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def _parse_type(text: str) -> T.DataType:
+    """A declared type name (``int``, ``decimal(12,2)``, ...) as a Spark type."""
+    t = text.strip().lower()
+    if t in _SIMPLE_TYPES:
+        return _SIMPLE_TYPES[t]
+    if t.startswith("decimal(") and t.endswith(")"):
+        precision, scale = (int(x) for x in t[len("decimal("):-1].split(","))
+        return T.DecimalType(precision, scale)
+    raise ValueError(f"unsupported declared type {text!r}")
+
+
 def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select ``columns`` in order, cast to their declared types."""
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns])
+    """Select ``columns`` in order, cast to their declared types.
+
+    Columns that already have their declared type are selected as they are, so
+    the plan carries no no-op casts; a frame that already conforms is returned
+    unchanged.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    wanted = [(name, _parse_type(dtype) if isinstance(dtype, str) else dtype)
+              for name, dtype in columns]
+    if [f.name for f in df.schema.fields] == [n for n, _ in wanted] and all(
+            have[n] == t for n, t in wanted):
+        return df
+    return df.select(*[
+        F.col(name) if have.get(name) == dtype else F.col(name).cast(dtype).alias(name)
+        for name, dtype in wanted])
 
 
 def ddl(columns: list[tuple[str, str]]) -> str:

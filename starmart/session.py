@@ -2,10 +2,12 @@
 
 Intermediate results that are read more than once (a mart before its ranks, a
 range-numbered key table) are materialised once so that every later read sees
-the same rows.  With ``spark.checkpoint.dir`` set, this is a reliable checkpoint
-in that shared folder, which also cuts the lineage and survives lost executors;
-without it the result is persisted in memory and on local disk, and a lost block
-is recomputed from its (deterministic) lineage.
+the same rows.  With ``spark.checkpoint.dir`` set, the result is written as a
+Parquet table in that shared folder and read back: one computation (a reliable
+RDD checkpoint would compute its input twice), the lineage is cut, and the
+stored files survive lost executors.  Without it the result is persisted in
+memory and on local disk, and a lost block is recomputed from its
+(deterministic) lineage.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
-        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/starmart-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

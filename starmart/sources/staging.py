@@ -8,9 +8,8 @@ change the job, and Catalyst prunes what a job does not use down to the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.schemas import STAGING_SCHEMA
+from starmart.schemas import STAGING_SCHEMA, conform
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,7 +22,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """``df`` over at least ``minimum`` tasks (default: the cluster's parallelism).
+
+    Parquet splits by row group, so a file written as one row group is read by
+    one task, and every parse and hash of the typed view would run on one core.
+    Such a read is spread round-robin; a read that already has enough splits, as
+    any large table does, is returned unchanged and costs no shuffle.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Staging rows at ``path``: the fifty text columns, ``source_file`` and ``loaded_at``."""
     df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+    return spread(conform(df, [(f.name, f.dataType) for f in STAGING_SCHEMA.fields]))

@@ -7,11 +7,14 @@ materialise it themselves (see :func:`starmart.session.materialize`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import marts as mart_plans
 from starmart.plans import star as star_plans
 from starmart.plans.typed import typed_sales
+from starmart.session import materialize
 from starmart.sources.staging import read_staging, table_path
 
 STAGING_TABLE = "mock_data"
@@ -26,25 +29,54 @@ def typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed_sales(staging(spark, folder))
 
 
-def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+class StarTables(Mapping):
+    """The seven star tables of one typed frame, each built when first read.
+
+    A job that needs only the fact table never defines the dimensions; with
+    ``stored``, each table is computed once and kept (see
+    :func:`starmart.session.materialize`), for jobs that read the star several
+    times: the fact is nine narrow columns, the dimensions one row per key.
+    """
+
+    def __init__(self, typed_rows: DataFrame, stored: bool = False):
+        self._typed = typed_rows
+        self._stored = stored
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if name not in star_plans.STAR_TABLE_NAMES:
+                raise KeyError(name)
+            df = star_plans.star_table(self._typed, name)
+            self._built[name] = materialize(df) if self._stored else df
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(star_plans.STAR_TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(star_plans.STAR_TABLE_NAMES)
+
+
+def star(spark: SparkSession, folder: str, stored: bool = False) -> StarTables:
     """The seven star tables over the staging table in ``folder``."""
-    return star_plans.star_tables(typed(spark, folder))
+    return StarTables(typed(spark, folder), stored)
 
 
-def marts_of(star_tables: dict[str, DataFrame], names=None) -> dict[str, DataFrame]:
+def marts_of(star_tables: Mapping[str, DataFrame], names=None) -> dict[str, DataFrame]:
     """Marts built from star tables; ``names`` limits which (default all six)."""
-    fact = star_tables["fact_sales"]
+    s = star_tables
     builders = {
         "mart_product_sales": lambda: mart_plans.mart_product_sales(
-            fact, star_tables["dim_product"]),
+            s["fact_sales"], s["dim_product"]),
         "mart_customer_sales": lambda: mart_plans.mart_customer_sales(
-            fact, star_tables["dim_customer"]),
-        "mart_time_sales": lambda: mart_plans.mart_time_sales(fact, star_tables["dim_date"]),
-        "mart_store_sales": lambda: mart_plans.mart_store_sales(fact, star_tables["dim_store"]),
+            s["fact_sales"], s["dim_customer"]),
+        "mart_time_sales": lambda: mart_plans.mart_time_sales(s["fact_sales"], s["dim_date"]),
+        "mart_store_sales": lambda: mart_plans.mart_store_sales(s["fact_sales"], s["dim_store"]),
         "mart_supplier_sales": lambda: mart_plans.mart_supplier_sales(
-            fact, star_tables["dim_supplier"], star_tables["dim_product"]),
+            s["fact_sales"], s["dim_supplier"], s["dim_product"]),
         "mart_product_quality": lambda: mart_plans.mart_product_quality(
-            fact, star_tables["dim_product"]),
+            s["fact_sales"], s["dim_product"]),
     }
     wanted = list(builders) if names is None else list(names)
     return {n: builders[n]() for n in wanted}
@@ -56,4 +88,4 @@ def mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return marts_of(star(spark, folder))
+    return marts_of(star(spark, folder, stored=True))
