@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import reports
+from starmart.plans import quality, reports
 from starmart.schemas import MART_NAMES
 
 
@@ -177,3 +177,29 @@ def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_reviewed_products(wh.mart(spark, folder, "mart_product_quality"), 10)
+
+
+# Load quality --------------------------------------------------------------
+
+def cast_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cast_audit(wh.typed(spark, folder))
+
+
+def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dimension_conflicts(wh.typed(spark, folder))
+
+
+def duplicate_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_sale_rows(wh.typed(spark, folder))
+
+
+def null_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_key_report(wh.typed(spark, folder))
+
+
+def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_rows_report(wh.typed(spark, folder))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.redelivered_files(wh.staging(spark, folder))

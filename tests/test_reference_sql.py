@@ -10,6 +10,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import marts as mart_sql
+from starmart.plans import quality as quality_sql
 from starmart.plans import reports as report_sql
 from starmart.plans import star as star_sql
 
@@ -50,6 +51,12 @@ PAIRS = {
     "rating_extremes": report_sql.RATING_EXTREMES_SQL,
     "rating_sales_correlation": report_sql.RATING_SALES_CORRELATION_SQL,
     "most_reviewed_products": report_sql.MOST_REVIEWED_PRODUCTS_SQL,
+    "cast_audit": quality_sql.CAST_AUDIT_SQL,
+    "dimension_conflicts": quality_sql.DIMENSION_CONFLICTS_SQL,
+    "duplicate_sale_rows": quality_sql.DUPLICATE_SALE_ROWS_SQL,
+    "null_key_report": quality_sql.NULL_KEY_REPORT_SQL,
+    "late_rows_report": quality_sql.LATE_ROWS_REPORT_SQL,
+    "redelivered_files": quality_sql.REDELIVERED_FILES_SQL,
 }
 FOLDERS = ["sf0.001", "odd"]
 
