@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
 from starmart.plans import quality, reports
 from starmart.schemas import MART_NAMES
+from starmart.session import scratch_path
+from starmart.sinks import stores
+from starmart.sources.staging import read_table
 
 
 # Star tables ---------------------------------------------------------------
@@ -203,3 +207,70 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return quality.redelivered_files(wh.staging(spark, folder))
+
+
+# Load and publish ----------------------------------------------------------
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven star tables to a fresh folder; return the fact table as stored."""
+    root = scratch_path(spark, "star")
+    pipeline.load_star_schema(wh.typed(spark, folder), root)
+    return pipeline.read_star(spark, root)["fact_sales"]
+
+
+def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema, then build and publish the six marts; one row count per mart."""
+    root = scratch_path(spark, "star")
+    pipeline.load_star_schema(wh.typed(spark, folder), root)
+    return pipeline.build_marts(pipeline.read_star(spark, root), scratch_path(spark, "stores"))
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.publish_marts(wh.marts(spark, folder), scratch_path(spark, "stores"))
+
+
+def columnar_refresh_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sales mart in the columnar store, NULL product ids dropped, read back."""
+    target = scratch_path(spark, "columnar-mart_product_sales")
+    stores.columnar_refresh(wh.mart(spark, folder, "mart_product_sales"), target,
+                            "mart_product_sales", drop_null_key=True)
+    return spark.read.parquet(target)
+
+
+def _upsert_served(spark: SparkSession, folder: str, mart: str, served: str) -> DataFrame:
+    target = scratch_path(spark, f"wide-column-{mart}")
+    current = read_table(spark, folder, served)
+    stores.wide_column_upsert(wh.mart(spark, folder, mart), mart, target, current=current)
+    return spark.read.parquet(target)
+
+
+def keyed_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The served product table after upserting the fresh product sales mart."""
+    return _upsert_served(spark, folder, "mart_product_sales", "served_product_sales")
+
+
+def customer_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The served customer table after upserting the fresh customer sales mart."""
+    return _upsert_served(spark, folder, "mart_customer_sales", "served_customer_sales")
+
+
+def document_overwrite_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sales mart as a document collection, read back."""
+    target = scratch_path(spark, "documents-mart_product_sales")
+    docs = stores.document_overwrite(wh.mart(spark, folder, "mart_product_sales"), target)
+    return stores.read_documents(spark, target, docs.schema)
+
+
+def wide_column_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.normalize_wide_column(wh.mart(spark, folder, "mart_customer_sales"))
+
+
+def document_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.normalize_document(wh.mart(spark, folder, "mart_time_sales"))
+
+
+def served_stale_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Served products whose id no longer appears in the fresh product sales mart."""
+    served = read_table(spark, folder, "served_product_sales")
+    fresh = wh.mart(spark, folder, "mart_product_sales")
+    return reports.stale_keys(served, fresh, "product_id", ["product_name", "total_revenue"])

@@ -236,6 +236,17 @@ def most_reviewed_products(mart_product_quality: DataFrame, k: int = 10) -> Data
         "product_reviews", "avg_rating", "total_units_sold")
 
 
+def stale_keys(served: DataFrame, fresh: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Rows of a served copy whose key matches no non-NULL key of the fresh table.
+
+    A left-anti join: both sides shuffle on the key (or AQE broadcasts the
+    smaller when it measures it small); keys compare as the served type.
+    """
+    fresh_keys = fresh.select(F.col(key).cast(served.schema[key].dataType).alias(key)).where(
+        F.col(key).isNotNull())
+    return served.join(fresh_keys, [key], "left_anti").select(key, *columns)
+
+
 def preview_rows(mart: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest non-NULL ``key``, all columns unchanged."""
     return _entities(mart, key).orderBy(F.col(key).asc()).limit(n)
@@ -409,3 +420,7 @@ MART_RECONCILIATION_SQL = mart_sql(
         for n in MART_REVENUE_COLUMN)
     + ") AS t(mart, mr, mn), (SELECT CAST(sum(total_price) AS DECIMAL(38,2)) AS fr, "
     "count(*) AS fn FROM fact_sales)")
+
+SERVED_STALE_KEYS_SQL = mart_sql(
+    "SELECT product_id, product_name, total_revenue FROM served_product_sales WHERE product_id "
+    "NOT IN (SELECT product_id FROM mart_product_sales WHERE product_id IS NOT NULL)")

@@ -209,6 +209,11 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
         for name, dtype in wanted])
 
 
+def struct_of(columns: list[tuple[str, str]]) -> T.StructType:
+    """Declared columns as a Spark struct type."""
+    return T.StructType([T.StructField(n, _parse_type(t)) for n, t in columns])
+
+
 def ddl(columns: list[tuple[str, str]]) -> str:
     """Declared columns as a DDL schema string, as accepted by ``spark.read.schema``."""
     return ", ".join(f"`{n}` {t}" for n, t in columns)

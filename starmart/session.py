@@ -12,6 +12,7 @@ memory and on local disk, and a lost block is recomputed from its
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -45,11 +46,16 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for jobs that stage files.
 
-    Raises when the session names no checkpoint folder: staging files on a
-    machine-local folder would not be visible to other executors.
+    On a cluster the session must name the checkpoint folder: files staged on a
+    machine-local folder would not be visible to other executors, so this
+    raises.  A local-mode session without one gets a fresh temporary folder,
+    which every task of that single process can see.
     """
     folder = checkpoint_dir(spark)
     if not folder:
-        raise ValueError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors before staging files")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors before staging files")
+        folder = tempfile.mkdtemp(prefix="starmart-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

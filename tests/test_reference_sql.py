@@ -13,6 +13,7 @@ from starmart.plans import marts as mart_sql
 from starmart.plans import quality as quality_sql
 from starmart.plans import reports as report_sql
 from starmart.plans import star as star_sql
+from starmart.sinks import stores as sink_sql
 
 PAIRS = {
     "dim_customer": star_sql.DIM_CUSTOMER_SQL,
@@ -57,6 +58,16 @@ PAIRS = {
     "null_key_report": quality_sql.NULL_KEY_REPORT_SQL,
     "late_rows_report": quality_sql.LATE_ROWS_REPORT_SQL,
     "redelivered_files": quality_sql.REDELIVERED_FILES_SQL,
+    "served_stale_keys": report_sql.SERVED_STALE_KEYS_SQL,
+    "load_star_schema": star_sql.FACT_SALES_SQL,
+    "columnar_refresh_sink": sink_sql.COLUMNAR_REFRESH_SINK_SQL,
+    "keyed_upsert_sink": sink_sql.KEYED_UPSERT_SINK_SQL,
+    "customer_mart_upsert": sink_sql.CUSTOMER_MART_UPSERT_SQL,
+    "document_overwrite_sink": sink_sql.DOCUMENT_OVERWRITE_SINK_SQL,
+    "wide_column_normalize": sink_sql.WIDE_COLUMN_NORMALIZE_SQL,
+    "document_normalize": sink_sql.DOCUMENT_NORMALIZE_SQL,
+    "publish_marts": sink_sql.PUBLISH_MARTS_SQL,
+    "build_marts": sink_sql.BUILD_MARTS_SQL,
 }
 FOLDERS = ["sf0.001", "odd"]
 
