@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import quality, reports
+from starmart.plans import analytics, quality, reports
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
 from starmart.sinks import stores
@@ -274,3 +274,30 @@ def served_stale_keys(spark: SparkSession, folder: str) -> DataFrame:
     served = read_table(spark, folder, "served_product_sales")
     fresh = wh.mart(spark, folder, "mart_product_sales")
     return reports.stale_keys(served, fresh, "product_id", ["product_name", "total_revenue"])
+
+
+# Analytics -------------------------------------------------------------------
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return analytics.category_monthly_revenue(star["fact_sales"], star["dim_product"])
+
+
+def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_spend_segments(wh.mart(spark, folder, "mart_customer_sales"))
+
+
+def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seasonality_index(wh.mart(spark, folder, "mart_time_sales"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(wh.star(spark, folder)["fact_sales"])
+
+
+def approx_sale_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_sale_amount_quantiles(wh.star(spark, folder)["fact_sales"])
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_products(wh.star(spark, folder)["fact_sales"])

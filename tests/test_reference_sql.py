@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from starmart import jobs
+from starmart.plans import analytics as analytics_sql
 from starmart.plans import marts as mart_sql
 from starmart.plans import quality as quality_sql
 from starmart.plans import reports as report_sql
@@ -68,6 +69,9 @@ PAIRS = {
     "document_normalize": sink_sql.DOCUMENT_NORMALIZE_SQL,
     "publish_marts": sink_sql.PUBLISH_MARTS_SQL,
     "build_marts": sink_sql.BUILD_MARTS_SQL,
+    "category_monthly_revenue": analytics_sql.CATEGORY_MONTHLY_REVENUE_SQL,
+    "customer_spend_segments": analytics_sql.CUSTOMER_SPEND_SEGMENTS_SQL,
+    "seasonality_index": analytics_sql.SEASONALITY_INDEX_SQL,
 }
 FOLDERS = ["sf0.001", "odd"]
 
