@@ -17,6 +17,7 @@ from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
 from starmart.sinks import stores
 from starmart.sources.staging import read_table
+from starmart.streaming.incremental import load_by_delivery
 
 
 # Star tables ---------------------------------------------------------------
@@ -301,3 +302,11 @@ def approx_sale_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_products(wh.star(spark, folder)["fact_sales"])
+
+
+# Incremental loads -----------------------------------------------------------
+
+def resume_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star delivery by delivery into a fresh state folder; return the final fact."""
+    star = load_by_delivery(wh.staging(spark, folder), scratch_path(spark, "star-by-delivery"))
+    return star.fact_sales()
