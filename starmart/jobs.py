@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import analytics, quality, reports
+from starmart.plans import analytics, modeling, quality, reports
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
 from starmart.sinks import stores
@@ -304,6 +304,16 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_products(wh.star(spark, folder)["fact_sales"])
 
 
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered by spend, sale lines and average check (k-means, k = 4)."""
+    return modeling.customer_kmeans_segments(wh.mart(spark, folder, "mart_customer_sales"))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast for the twelve months after the last month with sales."""
+    return modeling.monthly_revenue_forecast(wh.mart(spark, folder, "mart_time_sales"))
+
+
 # Incremental loads -----------------------------------------------------------
 
 def resume_star_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import star as star_plans
+from starmart.plans.typed import typed_sales
 from starmart.sinks import stores
+from starmart.sources import deliveries
+from starmart.sources.staging import read_staging
 from starmart.warehouse import marts_of
 
 # Relational schema the star tables are written to over JDBC.
@@ -38,7 +41,7 @@ def write_star_table(df: DataFrame, name: str, root: str | None = None,
     """
     if jdbc:
         props = {k: v for k, v in jdbc.items() if k != "url"}
-        stores.write_jdbc_truncate(df, jdbc["url"], f"{STAR_SCHEMA}.{name}", props)
+        stores.replace_relational_table(df, jdbc["url"], STAR_SCHEMA, name, props)
     else:
         df.write.mode("overwrite").parquet(table_folder(root, name))
 
@@ -51,10 +54,6 @@ def load_star_schema(typed: DataFrame, root: str | None = None,
     scan to the columns that table needs, and the dimensions shuffle once each
     on their key, after a map-side survivor pass.
     """
-    if jdbc:
-        props = {k: v for k, v in jdbc.items() if k != "url"}
-        stores.run_jdbc_statements(typed.sparkSession, jdbc["url"], props,
-                                   [f"CREATE SCHEMA IF NOT EXISTS {STAR_SCHEMA}"])
     for name in star_plans.STAR_TABLE_NAMES:
         write_star_table(star_plans.star_table(typed, name), name, root, jdbc)
 
@@ -75,3 +74,18 @@ def build_marts(star: Mapping[str, DataFrame], stores_root: str,
     report = stores.publish_marts(marts_of(star), stores_root, wide_column, document)
     return (report.where(report.sink == "columnar")
             .select("mart", report.rows_written.alias("row_count")))
+
+
+def full_refresh(spark: SparkSession, staging_path: str, deliveries_path: str,
+                 star_root: str, stores_root: str) -> DataFrame:
+    """Append new CSV deliveries to staging, reload the star schema, rebuild the marts.
+
+    Files with a malformed record are rejected whole and not appended.  The
+    star tables are written under ``star_root`` and read back from there, so
+    the marts are built from what was stored and the mart build does not
+    recompute the load.  Returns :func:`build_marts`' row count per mart.
+    """
+    accepted, _rejected = deliveries.read_deliveries(spark, deliveries_path)
+    deliveries.append_to_staging(accepted, staging_path)
+    load_star_schema(typed_sales(read_staging(spark, staging_path)), star_root)
+    return build_marts(read_star(spark, star_root), stores_root)

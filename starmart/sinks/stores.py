@@ -178,11 +178,50 @@ def write_sorted(df: DataFrame, path: str, sort_keys: Sequence[str]) -> None:
 
 def write_jdbc_truncate(df: DataFrame, url: str, table: str,
                         properties: Mapping[str, str]) -> None:
-    """Replace a relational table's rows, keeping its definition (truncate, then append)."""
+    """Replace a relational table's rows, keeping its definition (truncate, then append).
+
+    A missing table is created from ``df``'s schema.  Each task appends its
+    partition over its own connection, in batches.
+    """
     (df.write.format("jdbc").option("url", url).option("dbtable", table)
        .option("truncate", "true").options(**properties).mode("overwrite").save())
 
 
+def ensure_schema(spark: SparkSession, url: str, properties: Mapping[str, str],
+                  schema: str) -> None:
+    """Create the relational schema ``schema`` unless the database already has it.
+
+    The check reads the driver's schema list, so it works on databases without
+    ``CREATE SCHEMA IF NOT EXISTS``; names compare case-insensitively, as
+    unquoted SQL names do.
+    """
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        found = conn.getMetaData().getSchemas()
+        names = set()
+        while found.next():
+            names.add(found.getString(1).lower())
+        found.close()
+        if schema.lower() not in names:
+            stmt = conn.createStatement()
+            stmt.execute(f"CREATE SCHEMA {schema}")
+            stmt.close()
+    finally:
+        conn.close()
+
+
+def replace_relational_table(df: DataFrame, url: str, schema: str, table: str,
+                             properties: Mapping[str, str]) -> None:
+    """Make ``schema.table`` hold exactly ``df``'s rows: schema created if missing,
+    table created if missing, otherwise truncated and appended to."""
+    ensure_schema(df.sparkSession, url, properties, schema)
+    write_jdbc_truncate(df, url, f"{schema}.{table}", properties)
+
+
 def write_documents(df: DataFrame, path: str) -> None:
     """Replace the document collection at ``path``: one JSON document per row, NULLs written."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
