@@ -73,7 +73,7 @@ def customer_kmeans_segments(mart_customer_sales: DataFrame, k: int = KMEANS_K,
     out = model.transform(features).withColumn("segment", relabel[F.col("_cluster")])
     return conform(out, spec(
         "customer_id int, total_spent decimal(22,2), orders_count bigint, "
-        "avg_check decimal(22,2), segment int"))
+        "avg_check decimal(23,2), segment int"))
 
 
 def month_index(year: F.Column, month: F.Column) -> F.Column:
@@ -122,5 +122,6 @@ def monthly_revenue_forecast(mart_time_sales: DataFrame,
            .withColumn("seasonal_factor", F.coalesce(F.col("seasonal_factor"), F.lit(1.0)))
            .withColumn("trend", trend(F.col("t")))
            .withColumn("forecast_revenue", F.greatest(F.col("trend") * F.col("seasonal_factor"),
-                                                      F.lit(0.0))))
+                                                      F.lit(0.0)))
+           .orderBy("t"))
     return conform(out, out_spec)
