@@ -9,10 +9,11 @@ Three kinds of store receive every mart:
 * the document store: the collection is replaced, one document per row, with
   NULL fields written explicitly.
 
-Each store is reached either through its Spark connector or JDBC driver, when
-the caller passes connection options, or in file form: Parquet for the
-columnar and keyed tables, JSON lines for documents.  The file forms give the
-same write semantics without a running service, and are what the tests check.
+Relational tables are written over JDBC (truncate and append, schema and
+table created if missing).  The three mart stores are written in file form:
+Parquet for the columnar and keyed tables, JSON lines for documents.  The file
+forms give each store's write semantics without a running service; the DDL
+builders below give the matching table definitions for the real services.
 
 Before anything is cleared, the mart is computed in full and stored (see
 :func:`starmart.session.materialize`): a failing mart never leaves a store
