@@ -13,6 +13,7 @@ from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
 from starmart.plans import analytics, modeling, quality, reports
+from starmart.plans import marts as mart_plans
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
 from starmart.sinks import stores
@@ -306,7 +307,9 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customers clustered by spend, sale lines and average check (k-means, k = 4)."""
-    return modeling.customer_kmeans_segments(wh.mart(spark, folder, "mart_customer_sales"))
+    star = wh.star(spark, folder)
+    return modeling.customer_kmeans_segments(
+        mart_plans.customer_totals(star["fact_sales"], star["dim_customer"]))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

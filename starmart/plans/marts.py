@@ -64,12 +64,17 @@ def mart_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return conform(totals, MART_TABLES["mart_product_quality"])
 
 
-def mart_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def customer_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per fact customer id: country, spend, sale lines and average check (no rank)."""
     agg = fact.groupBy("customer_id").agg(
         F.sum("total_price").alias("total_spent"), F.count(F.lit(1)).alias("orders_count"))
     joined = _left_dimension(agg, dim_customer, "customer_id", {"country": "customer_country"})
-    base = materialize(joined.withColumn(
-        "avg_check", ratio_half_even(F.col("total_spent"), F.col("orders_count"))))
+    return joined.withColumn(
+        "avg_check", ratio_half_even(F.col("total_spent"), F.col("orders_count")))
+
+
+def mart_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    base = materialize(customer_totals(fact, dim_customer))
     ranked = global_dense_rank(
         base, [("total_spent", "desc"), ("orders_count", "desc")], "rank_by_total_spent")
     return conform(ranked, MART_TABLES["mart_customer_sales"])

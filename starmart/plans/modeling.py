@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import conform, spec, struct_of
+from starmart.session import materialize
 
 SEGMENT_FEATURES = ("total_spent", "orders_count", "avg_check")
 KMEANS_K = 4
@@ -25,13 +26,13 @@ KMEANS_SEED = 7
 FORECAST_HORIZON = 12
 
 
-def customer_features(mart_customer_sales: DataFrame) -> DataFrame:
+def customer_features(customer_totals: DataFrame) -> DataFrame:
     """One row per customer id with spend, sale lines and average check as doubles.
 
     A customer whose every amount is missing has no spend; it counts as 0 so
     the customer is still placed in a segment.
     """
-    rows = mart_customer_sales.where(F.col("customer_id").isNotNull())
+    rows = customer_totals.where(F.col("customer_id").isNotNull())
     return rows.select(
         "customer_id", "total_spent", "orders_count", "avg_check",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_{c}")
@@ -53,15 +54,19 @@ def fit_customer_segments(features: DataFrame, k: int = KMEANS_K, seed: int = KM
     return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
 
 
-def customer_kmeans_segments(mart_customer_sales: DataFrame, k: int = KMEANS_K,
+def customer_kmeans_segments(customer_totals: DataFrame, k: int = KMEANS_K,
                              seed: int = KMEANS_SEED) -> DataFrame:
     """Each customer with its behaviour segment, 1 being the cluster of highest mean spend.
 
+    ``customer_totals`` holds the customer sales mart's id, spend, sale-line
+    and average-check columns (the mart itself, or its totals before ranking).
+    The features are stored once: the scaler fit, the k-means iterations and
+    the final assignment all read them instead of re-aggregating the sales.
     Cluster ids from k-means are arbitrary; they are renumbered by the
     centres' spend (high first), so segment 1 always means top spenders.  The
     centres are ``k`` small vectors, the only values that reach the driver.
     """
-    features = customer_features(mart_customer_sales)
+    features = materialize(customer_features(customer_totals))
     model = fit_customer_segments(features, k, seed)
     scaler, kmeans = model.stages[1], model.stages[2]
     mean, std = scaler.mean.toArray(), scaler.std.toArray()
