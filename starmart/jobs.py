@@ -286,7 +286,9 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_spend_segments(wh.mart(spark, folder, "mart_customer_sales"))
+    star = wh.star(spark, folder)
+    return analytics.customer_spend_segments(
+        mart_plans.customer_totals(star["fact_sales"], star["dim_customer"]))
 
 
 def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,16 +57,20 @@ def category_monthly_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFra
         "year int, month int, product_category string, revenue decimal(22,2), lines bigint"))
 
 
-def customer_spend_segments(mart_customer_sales: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def customer_spend_segments(customer_totals: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Customers cut into ``segments`` equal-sized spend groups, top spenders in segment 1.
 
+    ``customer_totals`` holds the customer sales mart's id, spend and sale-line
+    columns: the mart itself, or its totals before ranking, which spare the
+    rank this report does not use.
+
     The order is total spent (high first, NULL last), then customer id.  Group
     sizes differ by at most one, larger groups first, as ``ntile`` would cut
     them, but positions come from the range-partitioned numbering of
     :func:`starmart.operators.ranking.row_positions` rather than a window over
     one task.
     """
-    customers = mart_customer_sales.where(F.col("customer_id").isNotNull()).select(
+    customers = customer_totals.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "total_spent", "orders_count")
     n = customers.count()
     numbered = row_positions(
