@@ -285,6 +285,11 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_monthly_revenue(star["fact_sales"], star["dim_product"])
 
 
+def store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return analytics.store_monthly_revenue(star["fact_sales"], star["dim_store"])
+
+
 def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     star = wh.star(spark, folder)
     return analytics.customer_spend_segments(

@@ -57,6 +57,27 @@ def category_monthly_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFra
         "year int, month int, product_category string, revenue decimal(22,2), lines bigint"))
 
 
+def store_monthly_revenue(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Revenue and sale lines per (year, month, store), with the store's name, city and country.
+
+    Sale lines without a date are left out, as in the category trend; lines
+    without a store key form one group with NULL attributes.  The fact is
+    reduced to one row per store and month before the store join.
+    """
+    per_month = (fact.where(F.col("date_key").isNotNull())
+                 .groupBy(year_of_key(F.col("date_key")).alias("year"),
+                          month_of_key(F.col("date_key")).alias("month"), "store_key")
+                 .agg(F.sum("total_price").cast("decimal(22,2)").alias("revenue"),
+                      F.count(F.lit(1)).alias("lines")))
+    stores = dim_store.select(F.col("store_key").alias("_sk"), F.col("name").alias("store_name"),
+                              F.col("city").alias("store_city"),
+                              F.col("country").alias("store_country"))
+    out = per_month.join(stores, per_month["store_key"] == stores["_sk"], "left")
+    return conform(out, spec(
+        "year int, month int, store_key string, store_name string, store_city string, "
+        "store_country string, revenue decimal(22,2), lines bigint"))
+
+
 def customer_spend_segments(customer_totals: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Customers cut into ``segments`` equal-sized spend groups, top spenders in segment 1.
 
@@ -163,6 +184,14 @@ CATEGORY_MONTHLY_REVENUE_SQL = mart_sql(
     "JOIN dim_date d ON f.date_key = d.date_key WHERE f.date_key IS NOT NULL "
     "GROUP BY 1, 2, 3")
 
+STORE_MONTHLY_REVENUE_SQL = mart_sql(
+    "SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month, f.store_key, "
+    "s.name AS store_name, s.city AS store_city, s.country AS store_country, "
+    "CAST(sum(f.total_price) AS DECIMAL(22,2)) AS revenue, count(*) AS lines "
+    "FROM fact_sales f LEFT JOIN dim_store s ON f.store_key = s.store_key "
+    "JOIN dim_date d ON f.date_key = d.date_key WHERE f.date_key IS NOT NULL "
+    "GROUP BY 1, 2, 3, 4, 5, 6")
+
 CUSTOMER_SPEND_SEGMENTS_SQL = mart_sql(
     "SELECT customer_id, total_spent, orders_count, CAST(ntile(4) OVER ("
     "ORDER BY total_spent DESC NULLS LAST, customer_id ASC) AS INTEGER) AS segment "

@@ -70,6 +70,7 @@ PAIRS = {
     "publish_marts": sink_sql.PUBLISH_MARTS_SQL,
     "build_marts": sink_sql.BUILD_MARTS_SQL,
     "category_monthly_revenue": analytics_sql.CATEGORY_MONTHLY_REVENUE_SQL,
+    "store_monthly_revenue": analytics_sql.STORE_MONTHLY_REVENUE_SQL,
     "customer_spend_segments": analytics_sql.CUSTOMER_SPEND_SEGMENTS_SQL,
     "seasonality_index": analytics_sql.SEASONALITY_INDEX_SQL,
 }
