@@ -290,6 +290,12 @@ def store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.store_monthly_revenue(star["fact_sales"], star["dim_store"])
 
 
+def supplier_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return analytics.supplier_category_mix(
+        star["fact_sales"], star["dim_product"], star["dim_supplier"])
+
+
 def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     star = wh.star(spark, folder)
     return analytics.customer_spend_segments(

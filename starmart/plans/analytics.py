@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.grouping import attach_group_total
 from starmart.operators.ranking import row_positions
 from starmart.plans.marts import mart_sql
 from starmart.schemas import conform, spec
@@ -78,6 +79,37 @@ def store_monthly_revenue(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
         "store_country string, revenue decimal(22,2), lines bigint"))
 
 
+def supplier_category_mix(fact: DataFrame, dim_product: DataFrame,
+                          dim_supplier: DataFrame) -> DataFrame:
+    """Revenue and sale lines per (supplier, product category), with the supplier's share
+    of the category's revenue: how much each category depends on each supplier.
+
+    The fact is reduced to (supplier, product) first, so the product join sees
+    one row per pair; the category totals are an aggregate joined back (NULL
+    categories form one group), not a window that would put a large category
+    into one task.  The share is NULL where the category's revenue is zero or
+    unknown.
+    """
+    pairs = fact.groupBy("supplier_key", "product_id").agg(
+        F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    products = dim_product.select(F.col("product_id").alias("_pid"),
+                                  F.col("category").alias("product_category"))
+    categorised = pairs.join(products, pairs["product_id"] == products["_pid"], "left")
+    mix = categorised.groupBy("supplier_key", "product_category").agg(
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum("lines").alias("lines"))
+    mix = attach_group_total(mix, ["product_category"], "revenue", "_category_revenue")
+    share = F.when(F.col("_category_revenue") != 0,
+                   F.col("revenue").cast("double") / F.col("_category_revenue").cast("double"))
+    suppliers = dim_supplier.select(F.col("supplier_key").alias("_sk"),
+                                    F.col("name").alias("supplier_name"))
+    out = (mix.withColumn("category_share", share)
+           .join(suppliers, mix["supplier_key"] == suppliers["_sk"], "left"))
+    return conform(out, spec(
+        "supplier_key string, supplier_name string, product_category string, "
+        "revenue decimal(22,2), lines bigint, category_share double"))
+
+
 def customer_spend_segments(customer_totals: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Customers cut into ``segments`` equal-sized spend groups, top spenders in segment 1.
 
@@ -192,6 +224,15 @@ STORE_MONTHLY_REVENUE_SQL = mart_sql(
     "JOIN dim_date d ON f.date_key = d.date_key WHERE f.date_key IS NOT NULL "
     "GROUP BY 1, 2, 3, 4, 5, 6")
 
+SUPPLIER_CATEGORY_MIX_SQL = mart_sql(
+    "SELECT supplier_key, supplier_name, product_category, revenue, lines, "
+    "CASE WHEN sum(revenue) OVER (PARTITION BY product_category) <> 0 THEN "
+    "CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY product_category) AS DOUBLE) "
+    "END AS category_share FROM (SELECT f.supplier_key, s.name AS supplier_name, "
+    "p.category AS product_category, CAST(sum(f.total_price) AS DECIMAL(22,2)) AS revenue, "
+    "count(*) AS lines FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id "
+    "LEFT JOIN dim_supplier s ON f.supplier_key = s.supplier_key GROUP BY 1, 2, 3) mix")
+
 CUSTOMER_SPEND_SEGMENTS_SQL = mart_sql(
     "SELECT customer_id, total_spent, orders_count, CAST(ntile(4) OVER ("
     "ORDER BY total_spent DESC NULLS LAST, customer_id ASC) AS INTEGER) AS segment "

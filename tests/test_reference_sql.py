@@ -71,6 +71,7 @@ PAIRS = {
     "build_marts": sink_sql.BUILD_MARTS_SQL,
     "category_monthly_revenue": analytics_sql.CATEGORY_MONTHLY_REVENUE_SQL,
     "store_monthly_revenue": analytics_sql.STORE_MONTHLY_REVENUE_SQL,
+    "supplier_category_mix": analytics_sql.SUPPLIER_CATEGORY_MIX_SQL,
     "customer_spend_segments": analytics_sql.CUSTOMER_SPEND_SEGMENTS_SQL,
     "seasonality_index": analytics_sql.SEASONALITY_INDEX_SQL,
 }
