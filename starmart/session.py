@@ -1,61 +1,59 @@
-"""Session-level helpers: materialising intermediate results and scratch locations.
-
-Intermediate results that are read more than once (a mart before its ranks, a
-range-numbered key table) are materialised once so that every later read sees
-the same rows.  With ``spark.checkpoint.dir`` set, the result is written as a
-Parquet table in that shared folder and read back: one computation (a reliable
-RDD checkpoint would compute its input twice), the lineage is cut, and the
-stored files survive lost executors.  Without it the result is persisted in
-memory and on local disk, and a lost block is recomputed from its
-(deterministic) lineage.
+"""Stored intermediate results: one folder per session, on storage every executor can reach.
+
+Results that are read more than once, or that end an iteration, are written as
+Parquet and read back: they are computed once, the lineage is cut, and a lost
+executor loses nothing.  The files go to the folder named by
+``spark.checkpoint.dir``, or to ``spark.sql.warehouse.dir`` where that is unset.
+All files of a session share one folder, which :func:`release` deletes once the
+results built on them have been read.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Scratch folder of each running application, made on first use.
+_folders: dict[str, str] = {}
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if value:
-        return value
-    jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jsc_dir.get() if jsc_dir.isDefined() else None
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by all executors under which intermediates are stored."""
+    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder:
+        set_in_context = spark.sparkContext._jsc.sc().getCheckpointDir()
+        folder = (set_in_context.get() if set_in_context.isDefined()
+                  else spark.conf.get("spark.sql.warehouse.dir"))
+    return folder.rstrip("/")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """This session's own folder for intermediates; the name is new for every run."""
+    app = spark.sparkContext.applicationId
+    if app not in _folders:
+        _folders[app] = f"{shared_root(spark)}/starmart-{uuid.uuid4().hex}"
+    return _folders[app]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path inside the session's folder, for a job that stages files."""
+    return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a frame that reads the stored result."""
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/starmart-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    path = scratch_path(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder, for jobs that stage files.
-
-    On a cluster the session must name the checkpoint folder: files staged on a
-    machine-local folder would not be visible to other executors, so this
-    raises.  A local-mode session without one gets a fresh temporary folder,
-    which every task of that single process can see.
-    """
-    folder = checkpoint_dir(spark)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors before staging files")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def release(spark: SparkSession) -> None:
+    """Delete the intermediates this session stored; frames that read them end here."""
+    folder = _folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
