@@ -1,9 +1,9 @@
 """Byte-level BPE: words are merged by Spark higher-order functions, ids decode to binary pieces.
 
-The merge ranks are a constant map in the query.  Chunks of text that are frequent
-in the corpus are merged once for all documents, and the resulting table, of
-bounded size, goes to every task; each task's remaining distinct chunks are merged
-by the same expression where they occur.
+The merge ranks are a constant map in the query.  Words that are frequent in the
+corpus are merged once for all documents, and the resulting table, of bounded
+size, goes to every task; each task's remaining distinct words are merged by the
+same expression where they occur.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,13 @@ from starmart.llm import textblocks as tb
 from starmart.llm.chunks import chunk_text, chunks
 from starmart.session import materialize
 
-#: How the vocabularies split text before merging; ``(?U)`` makes ``\\s`` any white space in Java.
-SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabularies split text into words before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands before and behind a word's pieces; no token holds it.
+_EDGE = "."
 #: The ranks are a literal array of small maps; a token's checksum says which map has it.
 _MAPS = 8192
-#: Longer chunks are merged where they occur.
+#: Longer words are merged where they occur.
 _LONGEST = 40
 
 
@@ -50,53 +53,64 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def merged(texts: Column, ranks: Column) -> Column:
-    """The token ids of each string of an array: array of arrays.
+def merged(words: Column, ranks: Column) -> Column:
+    """The token ids of each word of an array: array of arrays.
 
-    Each word of a string starts as its single bytes.  Each step of the fold joins
-    the leftmost neighbours whose joint token has the lowest rank, until none has any.
+    A word starts as its single bytes, with the rank of each pair of neighbours.
+    Each step of the fold joins the leftmost pair of the lowest rank and looks up
+    the two pairs that this makes, until no pair has a rank.
     """
     def with_ranks(table: Column) -> Column:
         def rank(token: Column) -> Column:
             return F.try_element_at(F.get(table, (F.crc32(token) % _MAPS).cast("int")), token)
 
-        def step(pieces: Column, _: Column) -> Column:
-            joint = F.zip_with(F.slice(pieces, 1, F.size(pieces) - 1), F.slice(pieces, 2, F.size(pieces)),
-                               lambda a, b: F.concat(a, b))
-
-            def join(found: Column) -> Column:
-                best = F.array_position(found, F.array_min(found)).cast("int")
-                return F.when(F.array_min(found).isNull(), pieces).otherwise(_let(best, lambda i: F.concat(
-                    F.slice(pieces, F.lit(1), i - 1),
-                    F.array(F.concat(F.get(pieces, i - 1), F.get(pieces, i))),
-                    F.slice(pieces, i + 2, F.size(pieces)))))
-
-            return F.when(F.size(pieces) < 2, pieces).otherwise(_let(F.transform(joint, rank), join))
-
-        def word(text: Column) -> Column:
-            return _let(F.hex(F.encode(text, "UTF-8")), lambda h: F.when(
-                rank(h).isNotNull(), F.array(rank(h))).otherwise(F.transform(F.aggregate(
-                    F.sequence(F.lit(2), F.greatest(F.length(h) / 2, F.lit(2)).cast("int")),
-                    F.transform(F.sequence(F.lit(1), F.length(h) - 1, F.lit(2)),
-                                lambda i: F.substring(h, i, F.lit(2))),
-                    step), rank)))
-
-        return F.transform(texts, lambda text: F.flatten(F.transform(
-            F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)), word)))
+        def step(state: Column, _: Column) -> Column:
+            pieces, pairs = state["pieces"], state["pairs"]
+
+            def join(i: Column) -> Column:
+                token = F.concat(F.get(pieces, i - 1), F.get(pieces, i))
+                return _let(token, lambda new: F.struct(
+                    F.concat(F.slice(pieces, F.lit(1), i - 1), F.array(new),
+                             F.slice(pieces, i + 2, F.size(pieces))).alias("pieces"),
+                    F.concat(F.slice(pairs, F.lit(1), i - 2),
+                             F.array(rank(F.concat(F.get(pieces, i - 2), new)),
+                                     rank(F.concat(new, F.get(pieces, i + 1)))),
+                             F.slice(pairs, i + 2, F.size(pairs))).alias("pairs")))
+
+            return _let(F.array_min(pairs), lambda best: F.when(best.isNull(), state).otherwise(
+                _let(F.array_position(pairs, best).cast("int"), join)))
+
+        def fold(code: Column) -> Column:
+            size = (F.length(code) / 2).cast("int")
+            pairs = F.transform(F.sequence(F.lit(-1), F.length(code) - 1, F.lit(2)), lambda i: F.when(
+                (i > 0) & (i < F.length(code) - 1), rank(F.substring(code, i, F.lit(4)))))
+            pieces = F.concat(F.array(F.lit(_EDGE)), F.transform(
+                F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)),
+                lambda i: F.substring(code, i, F.lit(2))), F.array(F.lit(_EDGE)))
+            done = F.aggregate(F.sequence(F.lit(1), size), F.struct(
+                pieces.alias("pieces"), pairs.alias("pairs")), step)["pieces"]
+            return _let(done, lambda p: F.transform(F.slice(p, F.lit(2), F.size(p) - 2), rank))
+
+        return F.transform(words, lambda word: _let(F.hex(F.encode(word, "UTF-8")), lambda code: _let(
+            rank(code), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold(code)))))
 
     return _let(ranks, with_ranks)
 
 
-def _count_chunks(batches):
-    """Chunks and their counts, summed over as much of a partition as fits."""
+def _count_words(batches):
+    """Words and their counts, summed over as much of a partition as fits."""
     counts: Counter = Counter()
+    split = regex.compile(SPLIT).findall
 
     def rows():
-        kept = [(chunk_text(c), n) for c, n in counts.items()]
+        words: Counter = Counter()
+        for chunk, n in counts.items():
+            for word in split(chunk_text(chunk)):
+                if len(word) <= _LONGEST:
+                    words[word] += n
         counts.clear()
-        kept = [x for x in kept if len(x[0]) <= _LONGEST] or [("", 0)]
-        text, number = zip(*kept)
-        return pa.RecordBatch.from_arrays([pa.array(text), pa.array(number, pa.int64())], ["chunk", "n"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
     for batch in tb.text_slices(batches):
         for text in batch["text"].to_pylist():
@@ -112,43 +126,48 @@ def _csr(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lists.values.to_numpy(), offsets[:-1], np.diff(offsets)
 
 
+def _one(values: pa.Array) -> pa.ListArray:
+    """A single row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 400_000) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text; a NULL or empty text has no ids.
 
-    ``frequent`` bounds the table of chunks that are merged ahead; any other value
+    ``frequent`` bounds the table of words that are merged ahead; any other value
     gives the same ids.
     """
     table = rank_literal(ranks)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    common = (texts.mapInArrow(_count_chunks, "chunk string, n long").groupBy("chunk")
-              .agg(F.sum("n").alias("n")).where("chunk != ''").orderBy(F.desc("n"), "chunk").limit(frequent))
+    common = (texts.mapInArrow(_count_words, "word string, n long").groupBy("word")
+              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(frequent))
     merged_ahead = materialize(
-        common.groupBy((F.crc32("chunk") % 64).alias("part")).agg(F.collect_list("chunk").alias("chunks"))
-        .select("chunks", merged(F.col("chunks"), table).alias("ids"))).toArrow().combine_chunks()
-    known = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in
-             (merged_ahead["chunks"], merged_ahead["ids"])]
-    names, lists = known[0].flatten(), known[1].flatten()
+        common.groupBy((F.crc32("word") % 256).alias("part")).agg(F.collect_list("word").alias("words"))
+        .select("words", merged(F.col("words"), table).alias("ids"))).toArrow()
+    known, lists = (merged_ahead[c].combine_chunks() for c in ("words", "ids"))
+    names, lists = (x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x
+                    for x in (known.flatten(), lists.flatten()))
     total = len(names)
 
     def split(batches):
-        place = {}
-        for i, name in enumerate(names.to_pylist()):
-            place[(name,)] = i
-            if name[0] == " ":
-                place[name[1:]] = i
+        place = dict(zip(names.to_pylist(), range(total)))
+        find = regex.compile(SPLIT).findall
         for batch in tb.text_slices(batches):
             parts = [chunks(text) if text else [] for text in batch["text"].to_pylist()]
-            rare = [c for c in set().union(*parts) if c not in place]
-            place.update(zip(rare, range(total, total + len(rare))))
-            at = np.fromiter((place[c] for part in parts for c in part), np.int32)
+            seen = list(set().union(*parts))
+            words = [find(chunk_text(chunk)) for chunk in seen]
+            rare = list({w for found in words for w in found if w not in place})
+            own = dict(zip(rare, range(total, total + len(rare))))
+            flat = np.fromiter((
+                place[w] if w in place else own[w] for found in words for w in found), np.int32)
+            size = np.fromiter(map(len, words), np.int64, len(words))
+            number = dict(zip(seen, range(len(seen))))
+            at = np.fromiter((number[c] for part in parts for c in part), np.int64)
+            first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
             yield pa.RecordBatch.from_arrays([
-                pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                pa.ListArray.from_arrays([0, len(batch)], pa.array(map(len, parts), pa.int32())),
-                pa.ListArray.from_arrays([0, len(at)], pa.array(at)),
-                pa.array([[chunk_text(c) for c in rare]], pa.list_(pa.string()))],
-                ["doc_ids", "counts", "places", "rare"])
-            for c in rare:
-                del place[c]
+                _one(batch["doc_id"]), _one(pa.array(tb.per_text(size[at], first).astype(np.int32))),
+                _one(pa.array(tb.gathered(flat, (np.cumsum(size) - size)[at], size[at]))),
+                _one(pa.array(rare, pa.string()))], ["doc_ids", "counts", "places", "rare"])
 
     def join(batches):
         ids, starts, lengths = _csr(lists)
