@@ -12,6 +12,7 @@ import base64
 import json
 import zlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textblocks as tb
-from starmart.llm.chunks import chunk_text, chunks
+from starmart.llm.chunks import chunks
 from starmart.session import materialize
 
 #: How the vocabularies split text into words before merging.
@@ -105,7 +106,7 @@ def _count_words(batches):
     def rows():
         words: Counter = Counter()
         for chunk, n in counts.items():
-            for word in split(chunk_text(chunk)):
+            for word in split(chunk):
                 if len(word) <= _LONGEST:
                     words[word] += n
         counts.clear()
@@ -115,7 +116,7 @@ def _count_words(batches):
     for batch in tb.text_slices(batches):
         for text in batch["text"].to_pylist():
             if text:
-                counts.update(chunks(text))
+                counts.update(chunks(text, at_marks=True))
         if len(counts) > 400_000:
             yield rows()
     yield rows()
@@ -153,16 +154,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 400_000) ->
         place = dict(zip(names.to_pylist(), range(total)))
         find = regex.compile(SPLIT).findall
         for batch in tb.text_slices(batches):
-            parts = [chunks(text) if text else [] for text in batch["text"].to_pylist()]
+            parts = [chunks(text, at_marks=True) if text else [] for text in batch["text"].to_pylist()]
             seen = list(set().union(*parts))
-            words = [find(chunk_text(chunk)) for chunk in seen]
+            words = [find(chunk) for chunk in seen]
             rare = list({w for found in words for w in found if w not in place})
             own = dict(zip(rare, range(total, total + len(rare))))
             flat = np.fromiter((
                 place[w] if w in place else own[w] for found in words for w in found), np.int32)
             size = np.fromiter(map(len, words), np.int64, len(words))
             number = dict(zip(seen, range(len(seen))))
-            at = np.fromiter((number[c] for part in parts for c in part), np.int64)
+            at = np.fromiter(map(number.__getitem__, chain.from_iterable(parts)), np.int64)
             first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
             yield pa.RecordBatch.from_arrays([
                 _one(batch["doc_id"]), _one(pa.array(tb.per_text(size[at], first).astype(np.int32))),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -16,48 +17,54 @@ import numpy as np
 _RARE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _RUN = re.compile(r"[ \t\r\n][ \t\r\n]")
 _CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: A comma or full stop that may continue a run of marks.
+_MARKS = re.compile("[^A-Za-z0-9 \n\u00c0-\u024f][,.]")
+#: Put where a text is cut; texts that hold it stay whole.
+_CUT = "\x1c"
 
 
-def chunks(text: str) -> list:
-    """The chunks of a text: a word stands for a space and itself, a 1-tuple for its exact string."""
+def chunks(text: str, at_marks: bool = False) -> list[str]:
+    """The chunks of a text, which joined give the text.
+
+    ``at_marks`` also cuts between a letter and a comma or full stop, for tokenizers
+    that split text there before they merge.
+    """
     if _RARE.search(text):
-        return [(text,)]
+        return [text]
     if _RUN.search(text):
-        return [(chunk,) for chunk in _CHUNK.findall(text)]
-    words = text.split(" ")
-    words[0] = (words[0],)
-    return words
-
-
-def chunk_text(chunk) -> str:
-    return chunk[0] if type(chunk) is tuple else " " + chunk
+        return _CHUNK.findall(text)
+    if at_marks and not _MARKS.search(text):
+        for mark in ",.\n":
+            text = text.replace(mark, _CUT + mark)
+    return text.replace(" ", _CUT + " ").split(_CUT)
 
 
 class ChunkTokens:
     """Token ids of each chunk seen so far; forgets all of them at ``capacity``."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 500_000):
-        self.encode, self.capacity = encode, capacity
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], at_marks: bool = False,
+                 capacity: int = 1_000_000):
+        self.encode, self.at_marks, self.capacity = encode, at_marks, capacity
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict = {}
+        self.place: dict[str, int] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int64)
 
-    def learn(self, new: list) -> None:
+    def learn(self, new: list[str]) -> None:
         """Encode chunks that are not known yet."""
-        tokens = self.encode([chunk_text(chunk) for chunk in new])
+        tokens = self.encode(new)
         lengths = np.fromiter(map(len, tokens), np.int64, len(new))
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(
-            (i for ids in tokens for i in ids), np.int64, int(lengths.sum()))])
+            chain.from_iterable(tokens), np.int64, int(lengths.sum()))])
 
     def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the chunks of all texts, and how many each text has."""
-        parts = [chunks(text) for text in texts]
+        parts = [chunks(text, self.at_marks) for text in texts]
         seen = set().union(*parts)
         if len(self.place) + len(seen) > self.capacity:
             self._clear()
@@ -65,5 +72,5 @@ class ChunkTokens:
             self.learn(new)
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         place = self.place
-        return np.fromiter((place[chunk] for part in parts for chunk in part), np.int64,
+        return np.fromiter(map(place.__getitem__, chain.from_iterable(parts)), np.int64,
                            int(counts.sum())), counts

@@ -83,10 +83,12 @@ class CountingTransducer:
         token, count = next(
             (text[i:], state.counts[i] + 1) for i in range(len(text))
             if text[i:] in self.ranks and self.stays(state.tokens[i], text[i:]))
-        keep = next(i for i in range(len(text)) if text[i:] in self.beginnings)
-        counts = (*state.counts, count)[keep:]
-        return self.state(text[keep:], (*state.tokens, token)[keep:],
-                          tuple(c - count for c in counts)), count
+        # Only places where a longer piece may have begun matter from here on.
+        useful = [text[i:] in self.beginnings for i in range(len(text))] + [True]
+        keep = useful.index(True)
+        return self.state(
+            text[keep:], tuple(t if u else None for t, u in zip((*state.tokens, token), useful))[keep:],
+            tuple(c - count if u else 0 for c, u in zip((*state.counts, count), useful))[keep:]), count
 
     def count(self, text: str) -> int:
         state, total = self.start, 0

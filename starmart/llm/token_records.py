@@ -90,7 +90,8 @@ def _tokens_of(path: str) -> ChunkTokens:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         _tokenizers[path] = ChunkTokens(
-            lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)])
+            lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)],
+            at_marks=True)
     return _tokenizers[path]
 
 
