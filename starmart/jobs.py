@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import analytics, modeling, quality, reports
+from starmart.plans import analytics, loyalty, modeling, quality, reports
 from starmart.plans import marts as mart_plans
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
@@ -79,7 +79,7 @@ def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Dense rank of every product-mart row by units, then revenue, over the whole mart."""
-    m = wh.mart(spark, folder, "mart_product_sales").select(
+    m = wh.mart(spark, folder, "mart_product_sales", ranked=False).select(
         "product_id", "total_units_sold", "total_revenue")
     ranked = rank_whole_table(
         m, [("total_units_sold", "desc"), ("total_revenue", "desc")], "rank")
@@ -89,12 +89,13 @@ def global_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
 # Load checks ---------------------------------------------------------------
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mart_row_counts(wh.marts(spark, folder))
+    return reports.mart_row_counts(
+        wh.marts_of(wh.star(spark, folder, stored=True), ranked=False))
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     star = wh.star(spark, folder, stored=True)
-    return reports.mart_reconciliation(star["fact_sales"], wh.marts_of(star))
+    return reports.mart_reconciliation(star["fact_sales"], wh.marts_of(star, ranked=False))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,7 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     tables.update({name: star[name] for name in (
         "dim_customer", "dim_seller", "dim_supplier", "dim_store", "dim_product", "dim_date",
         "fact_sales")})
-    tables.update(wh.marts_of(star, MART_NAMES))
+    tables.update(wh.marts_of(star, MART_NAMES, ranked=False))
     return reports.table_counts(tables)
 
 
@@ -118,11 +119,11 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_category(wh.mart(spark, folder, "mart_product_sales"))
+    return reports.revenue_by_category(wh.mart(spark, folder, "mart_product_sales", ranked=False))
 
 
 def product_rating_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_rating_reviews(wh.mart(spark, folder, "mart_product_sales"))
+    return reports.product_rating_reviews(wh.mart(spark, folder, "mart_product_sales", ranked=False))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +131,11 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customers_by_country(wh.mart(spark, folder, "mart_customer_sales"))
+    return reports.customers_by_country(wh.mart(spark, folder, "mart_customer_sales", ranked=False))
 
 
 def customer_avg_check(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_avg_check(wh.mart(spark, folder, "mart_customer_sales"))
+    return reports.customer_avg_check(wh.mart(spark, folder, "mart_customer_sales", ranked=False))
 
 
 def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,11 +155,11 @@ def top_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_store_geography(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_store_geography(wh.mart(spark, folder, "mart_store_sales"))
+    return reports.sales_by_store_geography(wh.mart(spark, folder, "mart_store_sales", ranked=False))
 
 
 def store_avg_check(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_avg_check(wh.mart(spark, folder, "mart_store_sales"))
+    return reports.store_avg_check(wh.mart(spark, folder, "mart_store_sales", ranked=False))
 
 
 def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,11 +167,11 @@ def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_avg_price(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_avg_price(wh.mart(spark, folder, "mart_supplier_sales"))
+    return reports.supplier_avg_price(wh.mart(spark, folder, "mart_supplier_sales", ranked=False))
 
 
 def sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_supplier_country(wh.mart(spark, folder, "mart_supplier_sales"))
+    return reports.sales_by_supplier_country(wh.mart(spark, folder, "mart_supplier_sales", ranked=False))
 
 
 def rating_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +275,7 @@ def document_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def served_stale_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Served products whose id no longer appears in the fresh product sales mart."""
     served = read_table(spark, folder, "served_product_sales")
-    fresh = wh.mart(spark, folder, "mart_product_sales")
+    fresh = wh.mart(spark, folder, "mart_product_sales", ranked=False)
     return reports.stale_keys(served, fresh, "product_id", ["product_name", "total_revenue"])
 
 
@@ -330,6 +331,23 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.monthly_revenue_forecast(wh.mart(spark, folder, "mart_time_sales"))
 
 
+def customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return loyalty.customer_repeat_rate(star["fact_sales"], star["dim_customer"])
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.customer_cohort_retention(wh.star(spark, folder)["fact_sales"])
+
+
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.product_price_drift(wh.typed(spark, folder))
+
+
+def monthly_basket_value(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.monthly_basket_value(read_table(spark, folder, "receipt_lines"))
+
+
 # Incremental loads -----------------------------------------------------------
 
 def resume_star_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,22 +8,19 @@ without a single-task step over the data:
 1. Reduce the table to its distinct sort keys (a hash aggregate: ties, however
    many, collapse before the shuffle).  Among distinct keys the dense rank is the
    row number.
-2. Small key sets (up to ``single_task_rows``) take the plain window.
-3. Larger ones are range-partitioned by the sort order (Spark samples the
-   boundaries; equal keys always land in one range), sorted within each range and
-   numbered with ``monotonically_increasing_id``, whose upper bits are the range
-   and lower bits the position in it.  The numbered table is materialised once,
-   so every read sees the same numbering.  Range sizes (one row per range) give
-   each range its offset, and rank = offset + position + 1.
-4. The ranks are joined back on the sort keys with NULL-safe equality.  The
-   ranked key table is broadcast only when its counted size is at most
-   ``broadcast_rows``; otherwise it is a shuffle join, which adaptive execution
-   splits if one key value carries many rows.
+2. These are range-partitioned by the sort order (Spark samples the boundaries;
+   equal keys always land in one range), sorted within each range and numbered with
+   ``monotonically_increasing_id``, whose upper bits are the range and lower bits
+   the position in it.  The numbered table is stored once, so every read sees the
+   same numbering.  Range sizes (one row per range) give each range its offset, and
+   rank = offset + position + 1.
+3. The ranks are joined back on the sort keys with NULL-safe equality; adaptive
+   execution broadcasts them where their measured size allows it, and splits the
+   join where one key value carries many rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,9 +28,6 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-SINGLE_TASK_ROWS = 500_000
-ROWS_PER_RANGE = 2_000_000
-BROADCAST_ROWS = 200_000
 _POSITION_BITS = 33
 
 
@@ -50,24 +44,17 @@ def sort_exprs(order: Sequence[tuple[str, str]], prefix: str = "") -> list[Colum
     return out
 
 
-def rank_distinct_keys(
-    keys: DataFrame,
-    order: Sequence[tuple[str, str]],
-    rank_col: str,
-    *,
-    count: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Number rows of a table whose sort keys are unique, 1..n in ``order``."""
+def rank_distinct_keys(keys: DataFrame, order: Sequence[tuple[str, str]], rank_col: str,
+                       ranges: int | None = None) -> DataFrame:
+    """Number rows of a table whose sort keys are unique, 1..n in ``order``.
+
+    ``ranges`` is the number of parallel ranges, by default the session's number of
+    shuffle partitions, of which adaptive execution merges the small ones.
+    """
     sort = sort_exprs(order)
-    n = keys.count() if count is None else count
-    if n <= single_task_rows:
-        return keys.withColumn(rank_col, F.row_number().over(Window.orderBy(*sort)))
-    ranges = max(1, math.ceil(n / rows_per_range))
+    ranged = keys.repartitionByRange(ranges, *sort) if ranges else keys.repartitionByRange(*sort)
     numbered = materialize(
-        keys.repartitionByRange(ranges, *sort)
-        .sortWithinPartitions(*sort)
+        ranged.sortWithinPartitions(*sort)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright("_pos", _POSITION_BITS))
         .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
@@ -84,40 +71,23 @@ def rank_distinct_keys(
     )
 
 
-def global_dense_rank(
-    df: DataFrame,
-    order: Sequence[tuple[str, str]],
-    rank_col: str,
-    *,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows_per_range: int = ROWS_PER_RANGE,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def global_dense_rank(df: DataFrame, order: Sequence[tuple[str, str]], rank_col: str,
+                      ranges: int | None = None) -> DataFrame:
     """Add ``rank_col``: the dense rank of each row by ``order`` over the whole table.
 
     ``order`` is a list of ``(column, 'asc' | 'desc')``; descending puts NULL last
     and ascending NULL first.  Rows tie only when every sort column ties.
     """
     names = [name for name, _ in order]
-    distinct = df.select(*names).distinct()
-    n = distinct.count()
-    ranked = rank_distinct_keys(
-        distinct, order, rank_col, count=n,
-        single_task_rows=single_task_rows, rows_per_range=rows_per_range)
+    ranked = rank_distinct_keys(df.select(*names).distinct(), order, rank_col, ranges)
     renamed = ranked.select(
         *[F.col(c).alias(f"_rank_key{i}") for i, c in enumerate(names)], F.col(rank_col))
-    if n <= broadcast_rows:
-        renamed = F.broadcast(renamed)
     cond = [df[c].eqNullSafe(renamed[f"_rank_key{i}"]) for i, c in enumerate(names)]
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_rank_key{i}" for i in range(len(names))])
 
 
-def row_positions(
-    df: DataFrame,
-    order: Sequence[tuple[str, str]],
-    position_col: str,
-    **kwargs,
-) -> DataFrame:
+def row_positions(df: DataFrame, order: Sequence[tuple[str, str]], position_col: str,
+                  ranges: int | None = None) -> DataFrame:
     """Add 1-based positions over the whole table; ``order`` must make rows unique."""
-    return rank_distinct_keys(df, order, position_col, **kwargs)
+    return rank_distinct_keys(df, order, position_col, ranges)

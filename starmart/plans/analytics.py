@@ -127,7 +127,7 @@ def customer_spend_segments(customer_totals: DataFrame, segments: int = SEGMENTS
         "customer_id", "total_spent", "orders_count")
     n = customers.count()
     numbered = row_positions(
-        customers, [("total_spent", "desc"), ("customer_id", "asc")], "_pos", count=n)
+        customers, [("total_spent", "desc"), ("customer_id", "asc")], "_pos")
     size, extra = divmod(n, segments)
     big = extra * (size + 1)
     pos = F.col("_pos")

@@ -48,15 +48,23 @@ def product_totals(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         "rating": "product_rating", "reviews": "product_reviews"})
 
 
-def mart_product_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    base = materialize(product_totals(fact, dim_product).withColumnRenamed("lines", "sales_count"))
-    ranked = global_dense_rank(
+def _unranked(totals: DataFrame, mart: str) -> DataFrame:
+    """The columns of ``mart`` that need no comparison between its rows."""
+    return conform(totals, [(c, t) for c, t in MART_TABLES[mart] if c in totals.columns])
+
+
+def mart_product_sales(fact: DataFrame, dim_product: DataFrame, ranked: bool = True) -> DataFrame:
+    totals = product_totals(fact, dim_product).withColumnRenamed("lines", "sales_count")
+    if not ranked:
+        return _unranked(totals, "mart_product_sales")
+    base = materialize(totals)
+    out = global_dense_rank(
         base, [("total_units_sold", "desc"), ("total_revenue", "desc")], "rank_by_units")
-    ranked = global_dense_rank(
-        ranked, [("total_revenue", "desc"), ("total_units_sold", "desc")], "rank_by_revenue")
-    ranked = attach_group_total(
-        ranked, ["product_category"], "total_revenue", "category_total_revenue")
-    return conform(ranked, MART_TABLES["mart_product_sales"])
+    out = global_dense_rank(
+        out, [("total_revenue", "desc"), ("total_units_sold", "desc")], "rank_by_revenue")
+    out = attach_group_total(
+        out, ["product_category"], "total_revenue", "category_total_revenue")
+    return conform(out, MART_TABLES["mart_product_sales"])
 
 
 def mart_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -73,11 +81,14 @@ def customer_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         "avg_check", ratio_half_even(F.col("total_spent"), F.col("orders_count")))
 
 
-def mart_customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    base = materialize(customer_totals(fact, dim_customer))
-    ranked = global_dense_rank(
+def mart_customer_sales(fact: DataFrame, dim_customer: DataFrame, ranked: bool = True) -> DataFrame:
+    totals = customer_totals(fact, dim_customer)
+    if not ranked:
+        return _unranked(totals, "mart_customer_sales")
+    base = materialize(totals)
+    out = global_dense_rank(
         base, [("total_spent", "desc"), ("orders_count", "desc")], "rank_by_total_spent")
-    return conform(ranked, MART_TABLES["mart_customer_sales"])
+    return conform(out, MART_TABLES["mart_customer_sales"])
 
 
 def mart_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -94,20 +105,23 @@ def mart_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return conform(out, MART_TABLES["mart_time_sales"])
 
 
-def mart_store_sales(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+def mart_store_sales(fact: DataFrame, dim_store: DataFrame, ranked: bool = True) -> DataFrame:
     agg = fact.groupBy("store_key").agg(
         F.sum("total_price").alias("total_revenue"), F.count(F.lit(1)).alias("orders_count"))
     joined = _left_dimension(agg, dim_store, "store_key", {
         "name": "store_name", "city": "store_city", "country": "store_country"})
-    base = materialize(joined.withColumn(
-        "avg_check", ratio_half_even(F.col("total_revenue"), F.col("orders_count"))))
-    ranked = global_dense_rank(
+    totals = joined.withColumn(
+        "avg_check", ratio_half_even(F.col("total_revenue"), F.col("orders_count")))
+    if not ranked:
+        return _unranked(totals, "mart_store_sales")
+    base = materialize(totals)
+    out = global_dense_rank(
         base, [("total_revenue", "desc"), ("orders_count", "desc")], "rank_by_revenue")
-    return conform(ranked, MART_TABLES["mart_store_sales"])
+    return conform(out, MART_TABLES["mart_store_sales"])
 
 
 def mart_supplier_sales(
-    fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame
+    fact: DataFrame, dim_supplier: DataFrame, dim_product: DataFrame, ranked: bool = True
 ) -> DataFrame:
     """Per sale supplier: revenue, lines, mean dimension price over its lines, revenue rank.
 
@@ -129,24 +143,12 @@ def mart_supplier_sales(
         "avg_product_price", mean_from_sum(F.col("_price_sum"), F.col("_priced_lines")))
     joined = _left_dimension(per_supplier, dim_supplier, "supplier_key", {
         "name": "supplier_name", "country": "supplier_country"})
+    if not ranked:
+        return _unranked(joined, "mart_supplier_sales")
     base = materialize(joined.drop("_price_sum", "_priced_lines"))
-    ranked = global_dense_rank(
+    out = global_dense_rank(
         base, [("total_revenue", "desc"), ("orders_count", "desc")], "rank_by_revenue")
-    return conform(ranked, MART_TABLES["mart_supplier_sales"])
-
-
-def build_all(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All six marts from the star tables, keyed by mart name."""
-    fact = star["fact_sales"]
-    return {
-        "mart_product_sales": mart_product_sales(fact, star["dim_product"]),
-        "mart_customer_sales": mart_customer_sales(fact, star["dim_customer"]),
-        "mart_time_sales": mart_time_sales(fact, star["dim_date"]),
-        "mart_store_sales": mart_store_sales(fact, star["dim_store"]),
-        "mart_supplier_sales": mart_supplier_sales(
-            fact, star["dim_supplier"], star["dim_product"]),
-        "mart_product_quality": mart_product_quality(fact, star["dim_product"]),
-    }
+    return conform(out, MART_TABLES["mart_supplier_sales"])
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

@@ -20,10 +20,13 @@ from starmart.session import materialize
 
 SEGMENT_FEATURES = ("total_spent", "orders_count", "avg_check")
 KMEANS_K = 4
-KMEANS_MAX_ITER = 100
+KMEANS_MAX_ITER = 1000
 KMEANS_TOL = 1e-6
 KMEANS_SEED = 7
 FORECAST_HORIZON = 12
+SEGMENT_COLUMNS = spec(
+    "customer_id int, total_spent decimal(22,2), orders_count bigint, "
+    "avg_check decimal(23,2), segment int")
 
 
 def customer_features(customer_totals: DataFrame) -> DataFrame:
@@ -51,7 +54,10 @@ def fit_customer_segments(features: DataFrame, k: int = KMEANS_K, seed: int = KM
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
                     predictionCol="_cluster", initMode="k-means||")
-    return Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    if model.stages[2].summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
+    return model
 
 
 def customer_kmeans_segments(customer_totals: DataFrame, k: int = KMEANS_K,
@@ -67,6 +73,9 @@ def customer_kmeans_segments(customer_totals: DataFrame, k: int = KMEANS_K,
     centres are ``k`` small vectors, the only values that reach the driver.
     """
     features = materialize(customer_features(customer_totals))
+    if len(features.take(2)) < 2:
+        # One customer has nothing to be told apart from.
+        return conform(features.withColumn("segment", F.lit(1)), SEGMENT_COLUMNS)
     model = fit_customer_segments(features, k, seed)
     scaler, kmeans = model.stages[1], model.stages[2]
     mean, std = scaler.mean.toArray(), scaler.std.toArray()
@@ -76,9 +85,7 @@ def customer_kmeans_segments(customer_totals: DataFrame, k: int = KMEANS_K,
     relabel = F.create_map(*[x for new, old in enumerate(order, 1)
                              for x in (F.lit(old), F.lit(new))])
     out = model.transform(features).withColumn("segment", relabel[F.col("_cluster")])
-    return conform(out, spec(
-        "customer_id int, total_spent decimal(22,2), orders_count bigint, "
-        "avg_check decimal(23,2), segment int"))
+    return conform(out, SEGMENT_COLUMNS)
 
 
 def month_index(year: F.Column, month: F.Column) -> F.Column:

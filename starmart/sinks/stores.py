@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from starmart.operators.grouping import decimals_to_double, drop_null_keys
 from starmart.schemas import MART_TABLES, SERVING_KEY, SERVING_SORT, struct_of
 from starmart.session import materialize
+from starmart.sinks.serving import ServingTable
 
 SINKS = ("columnar", "wide_column", "document")
 
@@ -270,7 +271,7 @@ def wide_column_upsert(df: DataFrame, mart: str, target: str,
 
 def document_overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the document collection at ``path`` with ``df`` in document types."""
-    docs = normalize_document(df)
+    docs = materialize(normalize_document(df))
     write_documents(docs, path)
     return docs
 
@@ -280,8 +281,8 @@ def publish_marts(marts: Mapping[str, DataFrame], root: str,
     """Send every mart to every enabled store under ``root``; report rows each received.
 
     Each mart is computed once and stored, then written to the columnar store
-    (all rows), the wide-column store (non-NULL keys only) and the document
-    store (all rows).  The report has one row per (mart, sink) with the rows
+    (all rows), the wide-column store (non-NULL keys only, upserted by key: rows
+    of keys that no longer occur stay) and the document store (all rows).  The report has one row per (mart, sink) with the rows
     sent, counted from the stored frames.
     """
     base = root.rstrip("/")
@@ -290,8 +291,10 @@ def publish_marts(marts: Mapping[str, DataFrame], root: str,
         stored = columnar_refresh(df, f"{base}/columnar/{name}", name)
         sent[(name, "columnar")] = stored
         if wide_column:
-            sent[(name, "wide_column")] = wide_column_upsert(
-                stored, name, f"{base}/wide_column/{name}")
+            keys = SERVING_KEY[name]
+            rows = checked_keys(normalize_wide_column(stored), keys, drop=True)
+            ServingTable(df.sparkSession, f"{base}/wide_column/{name}", keys).upsert(rows)
+            sent[(name, "wide_column")] = rows
         if document:
             sent[(name, "document")] = document_overwrite(stored, f"{base}/document/{name}")
     report = [

@@ -60,6 +60,10 @@ def parse_deliveries(spark: SparkSession, path: str) -> DataFrame:
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
+        # Files may mix LF and CR LF; the CR of the latter is taken off below.
+        .option("lineSep", "\n")
+        # A record with far too many fields rejects its file, not the whole load.
+        .option("maxColumns", "1000000")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -69,9 +73,13 @@ def parse_deliveries(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
-    df = reader.csv(path)
+    # A line that holds only a CR is blank, like an empty LF line.
+    df = reader.csv(path).where(~F.col(MALFORMED).eqNullSafe("\r"))
+    last = F.regexp_replace(RAW_COLUMNS[-1], "\r$", "")
     return df.select(
-        *RAW_COLUMNS,
+        *RAW_COLUMNS[:-1],
+        # An empty last field before CR LF arrives as the CR alone: it is NULL.
+        F.when(F.col(RAW_COLUMNS[-1]) != "\r", last).alias(RAW_COLUMNS[-1]),
         _file_name().alias("source_file"),
         F.col(MALFORMED),
         # A file is read whole by one task, in order, so ids rise with position.

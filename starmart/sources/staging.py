@@ -22,21 +22,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """``df`` over at least ``minimum`` tasks (default: the cluster's parallelism).
+def read_staging(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Staging rows at ``path``: the fifty text columns, ``source_file`` and ``loaded_at``.
 
-    Parquet splits by row group, so a file written as one row group is read by
-    one task, and every parse and hash of the typed view would run on one core.
-    Such a read is spread round-robin; a read that already has enough splits, as
-    any large table does, is returned unchanged and costs no shuffle.
+    ``partitions`` spreads a table that was written as a few large row groups, which
+    only as many tasks can read.
     """
-    want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Staging rows at ``path``: the fifty text columns, ``source_file`` and ``loaded_at``."""
     df = spark.read.parquet(path)
-    return spread(conform(df, [(f.name, f.dataType) for f in STAGING_SCHEMA.fields]))
+    rows = conform(df, [(f.name, f.dataType) for f in STAGING_SCHEMA.fields])
+    return rows if partitions is None else rows.repartition(partitions)

@@ -1,7 +1,7 @@
 """The warehouse as a chain of lazy DataFrames: staging -> typed rows -> star -> marts.
 
-Nothing here runs a job; each call adds to a logical plan, and only the tables a
-caller reads are computed.  Callers that read one intermediate several times
+Each call adds to a logical plan, and only the tables a caller reads are computed;
+marts with ranks store their totals first, which runs a job.  Callers that read one intermediate several times
 materialise it themselves (see :func:`starmart.session.materialize`).
 """
 
@@ -63,18 +63,23 @@ def star(spark: SparkSession, folder: str, stored: bool = False) -> StarTables:
     return StarTables(typed(spark, folder), stored)
 
 
-def marts_of(star_tables: Mapping[str, DataFrame], names=None) -> dict[str, DataFrame]:
-    """Marts built from star tables; ``names`` limits which (default all six)."""
+def marts_of(star_tables: Mapping[str, DataFrame], names=None,
+             ranked: bool = True) -> dict[str, DataFrame]:
+    """Marts built from star tables; ``names`` limits which (default all six).
+
+    Without ``ranked`` they lack their ranks and group totals, which cost a sort of
+    the whole mart each; the other columns and the rows are the same.
+    """
     s = star_tables
     builders = {
         "mart_product_sales": lambda: mart_plans.mart_product_sales(
-            s["fact_sales"], s["dim_product"]),
+            s["fact_sales"], s["dim_product"], ranked),
         "mart_customer_sales": lambda: mart_plans.mart_customer_sales(
-            s["fact_sales"], s["dim_customer"]),
+            s["fact_sales"], s["dim_customer"], ranked),
         "mart_time_sales": lambda: mart_plans.mart_time_sales(s["fact_sales"], s["dim_date"]),
-        "mart_store_sales": lambda: mart_plans.mart_store_sales(s["fact_sales"], s["dim_store"]),
+        "mart_store_sales": lambda: mart_plans.mart_store_sales(s["fact_sales"], s["dim_store"], ranked),
         "mart_supplier_sales": lambda: mart_plans.mart_supplier_sales(
-            s["fact_sales"], s["dim_supplier"], s["dim_product"]),
+            s["fact_sales"], s["dim_supplier"], s["dim_product"], ranked),
         "mart_product_quality": lambda: mart_plans.mart_product_quality(
             s["fact_sales"], s["dim_product"]),
     }
@@ -82,9 +87,9 @@ def marts_of(star_tables: Mapping[str, DataFrame], names=None) -> dict[str, Data
     return {n: builders[n]() for n in wanted}
 
 
-def mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def mart(spark: SparkSession, folder: str, name: str, ranked: bool = True) -> DataFrame:
     """One mart over the staging table in ``folder``."""
-    return marts_of(star(spark, folder), [name])[name]
+    return marts_of(star(spark, folder), [name], ranked)[name]
 
 
 def marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -64,3 +64,19 @@ def test_brute_force_parse_of_one_file(spark, scratch):
     got = [tuple(r)[:50] for r in accepted.collect()]
     assert sorted(got) == sorted(expected)
     assert rejected.count() == 0
+
+
+def test_both_line_ends_in_one_file(spark, scratch):
+    """Made-up files: the header ends one way and rows the other; the last field may be empty."""
+    header, row = ",".join(RAW_COLUMNS), ["x"] * (len(RAW_COLUMNS) - 1)
+    for name, text in {
+        "a.csv": header + "\r\n" + ",".join([*row, "Peru"]) + "\n" + ",".join([*row, ""]) + "\r\n\r\n",
+        "b.csv": header + "\n" + ",".join([*row, "Peru"]) + "\r\n" + ",".join([*row, '"Chile"']) + "\r\n",
+        "c.csv": header + "\n" + ",".join(["y"] * 30_000) + "\n",
+    }.items():
+        with open(os.path.join(scratch, name), "w", newline="") as file:
+            file.write(text)
+    accepted, rejected = deliveries.read_deliveries(spark, scratch)
+    assert sorted((r.source_file, r[RAW_COLUMNS[-1]]) for r in accepted.fillna("NULL").collect()) == [
+        ("a.csv", "NULL"), ("a.csv", "Peru"), ("b.csv", "Chile"), ("b.csv", "Peru")]
+    assert [r.file_name for r in rejected.collect()] == ["c.csv"]

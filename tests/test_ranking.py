@@ -1,4 +1,4 @@
-"""The whole-table dense rank equals the single-window dense rank, on both of its paths."""
+"""The whole-table dense rank equals the single-window dense rank, however many ranges it takes."""
 
 import random
 
@@ -23,27 +23,22 @@ def _expected(df, order):
     return {r.id: r.r for r in df.select("id", F.dense_rank().over(w).alias("r")).collect()}
 
 
-def test_dense_rank_both_paths(spark):
+def test_dense_rank_in_any_number_of_ranges(spark):
     df = _table(spark)
     order = [("a", "desc"), ("b", "desc")]
-    expect = _expected(df, order)
-    plain = global_dense_rank(df, order, "r")
-    ranged = global_dense_rank(df, order, "r", single_task_rows=0, rows_per_range=17,
-                               broadcast_rows=0)
-    assert {r.id: r.r for r in plain.collect()} == expect
-    assert {r.id: r.r for r in ranged.collect()} == expect
+    for ranges in (None, 1, 17):
+        assert {r.id: r.r for r in global_dense_rank(df, order, "r", ranges).collect()} == _expected(df, order)
 
 
-def test_range_path_has_no_single_partition_exchange_of_rows(spark):
+def test_no_window_over_all_rows(spark):
     df = _table(spark)
-    ranged = global_dense_rank(df, [("a", "desc"), ("b", "desc")], "r", single_task_rows=0,
-                               rows_per_range=50, broadcast_rows=0)
-    plan = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    ranked = global_dense_rank(df, [("id", "desc")], "r", 9)
+    # The only single-task step counts ranges, of which there are nine at most.
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "dense_rank" not in plan and "row_number" not in plan
 
 
 def test_row_positions(spark):
     df = _table(spark).select("id")
-    out = row_positions(df, [("id", "desc")], "pos", single_task_rows=0, rows_per_range=100)
-    got = {r.id: r.pos for r in out.collect()}
+    got = {r.id: r.pos for r in row_positions(df, [("id", "desc")], "pos", 30).collect()}
     assert got == {i: 3000 - i for i in range(3000)}
