@@ -55,9 +55,9 @@ def rank_distinct_keys(keys: DataFrame, order: Sequence[tuple[str, str]], rank_c
     ranged = keys.repartitionByRange(ranges, *sort) if ranges else keys.repartitionByRange(*sort)
     numbered = materialize(
         ranged.sortWithinPartitions(*sort)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_pos", _POSITION_BITS))
-        .withColumn("_local", F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_range", F.shiftright("_row", _POSITION_BITS))
+        .withColumn("_local", F.col("_row").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +67,7 @@ def rank_distinct_keys(keys: DataFrame, order: Sequence[tuple[str, str]], rank_c
     return (
         numbered.join(F.broadcast(offsets), "_range")
         .withColumn(rank_col, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-        .drop("_pos", "_range", "_local", "_offset")
+        .drop("_row", "_range", "_local", "_offset")
     )
 
 

@@ -10,6 +10,7 @@ results built on them have been read.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         set_in_context = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = (set_in_context.get() if set_in_context.isDefined()
                   else spark.conf.get("spark.sql.warehouse.dir"))
-    return folder.rstrip("/")
+    # Hadoop writes local addresses with one slash, other readers expect three.
+    return re.sub("^file:/(?!/)", "file:///", folder.rstrip("/"))
 
 
 def run_folder(spark: SparkSession) -> str:
