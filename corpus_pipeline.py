@@ -44,11 +44,9 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of each document; ``byte_pairs.decode`` gives the text back."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -117,7 +117,7 @@ def _count_words(batches):
         for text in batch["text"].to_pylist():
             if text:
                 counts.update(chunks(text, at_marks=True))
-        if len(counts) > 400_000:
+        if len(counts) > 150_000:
             yield rows()
     yield rows()
 
@@ -132,7 +132,7 @@ def _one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 400_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 150_000) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text; a NULL or empty text has no ids.
 
     ``frequent`` bounds the table of words that are merged ahead; any other value
