@@ -74,7 +74,8 @@ def parse_deliveries(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
     )
     # A line that holds only a CR is blank, like an empty LF line.
-    df = reader.csv(path).where(~F.col(MALFORMED).eqNullSafe("\r"))
+    df = reader.csv(path).where(
+        F.col(MALFORMED).isNull() | ~F.col(RAW_COLUMNS[0]).eqNullSafe("\r"))
     last = F.regexp_replace(RAW_COLUMNS[-1], "\r$", "")
     return df.select(
         *RAW_COLUMNS[:-1],
