@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import analytics, loyalty, modeling, quality, reports
+from starmart.plans import analytics, baskets, history, loyalty, matching, modeling, quality, reports
 from starmart.plans import marts as mart_plans
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
@@ -23,32 +23,47 @@ from starmart.streaming.incremental import load_by_delivery
 
 # Star tables ---------------------------------------------------------------
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a table and return it as stored."""
+    root = scratch_path(spark, "tables")
+    pipeline.write_star_table(df, name, root)
+    return spark.read.parquet(pipeline.table_folder(root, name))
+
+
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_customer"]
+    return _written(spark, "dim_customer", wh.star(spark, folder)["dim_customer"])
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_seller"]
+    return _written(spark, "dim_seller", wh.star(spark, folder)["dim_seller"])
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_supplier"]
+    return _written(spark, "dim_supplier", wh.star(spark, folder)["dim_supplier"])
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_store"]
+    return _written(spark, "dim_store", wh.star(spark, folder)["dim_store"])
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_product"]
+    return _written(spark, "dim_product", wh.star(spark, folder)["dim_product"])
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["dim_date"]
+    return _written(spark, "dim_date", wh.star(spark, folder)["dim_date"])
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return wh.star(spark, folder)["fact_sales"]
+    return _written(spark, "fact_sales", wh.star(spark, folder)["fact_sales"])
+
+
+def dim_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "dim_product_history", history.dim_product_history(wh.typed(spark, folder)))
+
+
+def replace_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "fact_sales", history.replace_redelivered_files(wh.typed(spark, folder)))
 
 
 # Marts ---------------------------------------------------------------------
@@ -189,7 +204,10 @@ def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
 # Load quality --------------------------------------------------------------
 
 def cast_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.cast_audit(wh.typed(spark, folder))
+    """Count values that fail to parse, and set the rows with such a key or amount aside."""
+    typed = wh.typed(spark, folder)
+    _written(spark, "quarantine", quality.quarantine_rows(typed))
+    return quality.cast_audit(typed)
 
 
 def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,6 +366,15 @@ def monthly_basket_value(spark: SparkSession, folder: str) -> DataFrame:
     return loyalty.monthly_basket_value(read_table(spark, folder, "receipt_lines"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_table(spark, folder, "receipt_lines"))
+
+
+def store_supplier_matching(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return matching.store_supplier_matching(star["dim_store"], star["dim_supplier"], star["fact_sales"])
+
+
 # Incremental loads -----------------------------------------------------------
 
 def resume_star_load(spark: SparkSession, folder: str) -> DataFrame:

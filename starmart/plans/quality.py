@@ -80,10 +80,9 @@ def cast_audit(typed: DataFrame) -> DataFrame:
 
 
 def unparseable_fields(typed: DataFrame) -> Column:
-    """Names of a row's fact keys and measures that are present but do not parse."""
+    """Names of a row's fact keys and measures that are present, if only as empty text, but do not parse."""
     flags = [
-        F.when(F.col(raw).isNotNull() & ~is_blank(F.col(raw)) & F.col(parsed).isNull(),
-               F.lit(name))
+        F.when(F.col(raw).isNotNull() & F.col(parsed).isNull(), F.lit(name))
         for name, (parsed, raw) in FACT_SOURCES.items()
     ]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())

@@ -80,14 +80,14 @@ ORDER_DATE = "_sale_date"
 ORDER_ROW = "_sale_row_id"
 
 
-def dimension_candidates(typed: DataFrame, name: str) -> DataFrame:
-    """Rows of one dimension before survivor selection: key, attributes, ordering fields."""
+def dimension_candidates(typed: DataFrame, name: str, *carried: str) -> DataFrame:
+    """Rows of one dimension before survivor selection: key, attributes, ordering and ``carried`` fields."""
     spec = DIMENSIONS[name]
     key_out, key_in = spec["key"]
     cols = [F.col(key_in).alias(key_out)]
     cols += [F.col(src).alias(out) for out, src in spec["attributes"]]
     cols += [F.col("sale_date_dt").alias(ORDER_DATE), F.col("sale_row_id").alias(ORDER_ROW)]
-    return typed.select(*cols).where(F.col(key_out).isNotNull())
+    return typed.select(*cols, *carried).where(F.col(key_out).isNotNull())
 
 
 def select_survivors(candidates: DataFrame, name: str, keep_order: bool = False) -> DataFrame:
@@ -138,10 +138,11 @@ def dim_date(typed: DataFrame) -> DataFrame:
         STAR_TABLES["dim_date"])
 
 
-def fact_sales(typed: DataFrame) -> DataFrame:
-    """One row per staging row: sale key, six foreign keys, quantity and paid amount."""
+def fact_sales(typed: DataFrame, *carried: str) -> DataFrame:
+    """One row per staging row: ``carried`` columns, sale key, six foreign keys, quantity and paid amount."""
     return conform(
         typed.select(
+            *carried,
             "sale_row_id",
             F.col("sale_customer_id_int").alias("customer_id"),
             F.col("sale_seller_id_int").alias("seller_id"),
@@ -152,7 +153,7 @@ def fact_sales(typed: DataFrame) -> DataFrame:
             F.col("sale_quantity_int").alias("sale_quantity"),
             F.col("sale_total_price_dec").alias("total_price"),
         ),
-        STAR_TABLES["fact_sales"])
+        [*((c, typed.schema[c].dataType) for c in carried), *STAR_TABLES["fact_sales"]])
 
 
 def star_table(typed: DataFrame, name: str) -> DataFrame:
