@@ -9,7 +9,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import staging_frame
+from staging_rows import staging_frame
 from starmart.plans.star import star_tables
 from starmart.plans.typed import typed_sales
 from starmart.warehouse import marts_of

@@ -7,7 +7,7 @@ from starmart.plans import baskets, history, matching, star
 from starmart.plans.quality import quarantine_rows
 from starmart.plans.typed import typed_sales
 
-from conftest import staging_frame
+from staging_rows import staging_frame
 
 DAYS = [dt.datetime(2021, 3, day) for day in range(1, 6)]
 

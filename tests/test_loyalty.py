@@ -7,7 +7,7 @@ from starmart.plans import loyalty
 from starmart.plans.typed import typed_sales
 from starmart.sinks.serving import ServingTable
 
-from conftest import staging_frame
+from staging_rows import staging_frame
 
 
 def _rows(df):

@@ -6,7 +6,7 @@ import uuid
 from starmart.sinks import stores
 from starmart.sources import relational
 
-from conftest import staging_frame
+from staging_rows import staging_frame
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
