@@ -17,8 +17,8 @@ import numpy as np
 _RARE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _RUN = re.compile(r"[ \t\r\n][ \t\r\n]")
 _CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
-#: A comma or full stop that may continue a run of marks.
-_MARKS = re.compile("[^A-Za-z0-9 \n\u00c0-\u024f][,.]")
+#: A comma or full stop that may belong to one word with the space or mark before it.
+_MARKS = re.compile("[^A-Za-z0-9\n\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][,.]")
 #: Put where a text is cut; texts that hold it stay whole.
 _CUT = "\x1c"
 

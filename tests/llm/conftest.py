@@ -23,10 +23,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def texts(spark):
-    """Made-up documents: odd white space, control strings, a long text, repeats, NULL and empty."""
+    """Made-up documents: odd white space, spaced marks, control strings, a long text, repeats, NULL and empty."""
     words = "an old fox, the <s>/▁ [INST] 3.5 naïve\xa0日本 it's 😀\x1c end.".split(" ")
     rows = [" ".join(words[i % 7:i % 11 + 3] * (i % 5 + 1)) for i in range(60)]
     rows += ["  two  spaces \n\n and\tlines \r\n", "", None, " ", "x" * 5000, "a b c d " * 3000, "a b", "a b"]
+    rows += ["one , two .NET", " ,", "costs .5 , or ×.. more, at best."]
     return dict(enumerate(rows))
 
 
