@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_pairs, decontamination, line_quality, simhash, toxicity
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -44,9 +44,16 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of each document; ``byte_pairs.decode`` gives the text back."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of each document, and ``decoded_sha256`` of what the ids decode to.
+
+    The ids are stored before they are decoded, so that no executor holds the
+    tables of both steps at once.
+    """
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_pairs.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = materialize(byte_pairs.encode(docs, ranks))
+    return byte_pairs.decode(encoded, ranks).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
