@@ -2,11 +2,13 @@
 
 A page template puts the same lines on many pages of a host.  Such lines are
 found by counting, per host and normalised line, the distinct documents that
-carry it; documents with little left once those lines are gone are rejected.
+carry it.  They are taken out of the texts, and documents with little left are
+rejected.
 
 Copies of one document also share all their lines, though none of them is
-template text.  Only documents that mostly consist of lines of their own
-therefore count as carriers of a line, so a large group of copies keeps its text.
+template text.  Each group of copies or near copies therefore counts once per line:
+a document counts as one over the number of documents that hold its remaining text,
+which is one for a page with text of its own, however much template is around it.
 """
 
 from __future__ import annotations
@@ -24,61 +26,153 @@ NEW_LINE = tb.char_table(b"\n")
 #: A continuation byte of UTF-8 starts no character.
 CONTINUATION = tb.char_table(bytes(range(0x80, 0xC0)))
 
-_MEASURED = ("row_id long, doc_id long, host string, n_words long, word_chars long, n_symbols long, "
-             "n_dup_lines long, n_repeat_words long, lines array<struct<line:long,words:int>>")
-_ARROW = pa.schema([
-    ("row_id", pa.int64()), ("doc_id", pa.int64()), ("host", pa.string()), ("n_words", pa.int64()),
-    ("word_chars", pa.int64()), ("n_symbols", pa.int64()), ("n_dup_lines", pa.int64()),
-    ("n_repeat_words", pa.int64()),
-    ("lines", pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())])))])
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _measure(batches):
-    for batch in tb.text_slices(batches):
-        data, offsets = tb.text_buffer(batch["text"])
-        starts, ends, first = tb.spans(data, offsets, tb.WHITE_SPACE)
-        words = tb.span_hashes(data, starts, ends)
-        characters = np.concatenate([[0], np.cumsum(~CONTINUATION[data], dtype=np.int64)])
-        symbols = np.concatenate([[0], np.cumsum(SYMBOLS[data], dtype=np.int64)])
-
-        # Words inside a three-word window that its text has more than once.
-        owner = tb.owners(first)
-        window = np.flatnonzero(owner[2:] == owner[:-2]) if len(owner) > 2 else np.zeros(0, np.int64)
-        often, _ = tb.repeats(tb.sequence_hashes(words, window, window + 3), owner[window])
-        repeated = np.zeros(len(words), bool)
-        for step in range(3):
-            repeated[window[often] + step] = True
-
-        # Lines with a word; equal bytes for repeats, equal words across documents.
-        line_start, line_end, _ = tb.spans(data, offsets, NEW_LINE)
-        from_word, to_word = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
+class _Lines:
+    """The lines with a word of a batch's texts; lines of one host with equal words have equal ``keys``."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.data, self.offsets = data, offsets = tb.text_buffer(batch["text"])
+        self.word_start, self.word_end, self.first_word = tb.spans(data, offsets, tb.WHITE_SPACE)
+        self.words = tb.span_hashes(data, self.word_start, self.word_end)
+        start, end, _ = tb.spans(data, offsets, NEW_LINE)
+        from_word, to_word = np.searchsorted(self.word_start, start), np.searchsorted(self.word_start, end)
         worded = to_word > from_word
-        line_start, line_end, from_word, to_word = (
-            x[worded] for x in (line_start, line_end, from_word, to_word))
-        line_first = np.searchsorted(line_start, offsets)
-        line_owner = tb.owners(line_first)
-        _, duplicate = tb.repeats(tb.span_hashes(data, line_start, line_end), line_owner)
-        normalised = tb.sequence_hashes(words, from_word, to_word)
-        _, counted = tb.repeats(normalised, line_owner)
-        # A line repeated inside a document is listed once, with the words of all its repeats.
-        listed = np.flatnonzero(~counted)
-        length = to_word - from_word
-        key = normalised ^ (line_owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        place = np.argsort(key[listed], kind="stable")
-        total = np.zeros(len(listed), np.int64)
-        np.add.at(total, place[np.searchsorted(key[listed], key, sorter=place)], length)
-
-        lines = pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(listed, line_first).astype(np.int32)),
-            pa.StructArray.from_arrays(
-                [pa.array(normalised[listed].view(np.int64)), pa.array(total.astype(np.int32))],
-                ["line", "words"]))
-        yield pa.RecordBatch.from_arrays([
-            batch["row_id"], batch["doc_id"], batch["host"], pa.array(np.diff(first)),
-            pa.array(tb.per_text(characters[ends] - characters[starts], first)),
-            pa.array(symbols[offsets[1:]] - symbols[offsets[:-1]]),
-            pa.array(tb.per_text(duplicate, line_first)), pa.array(tb.per_text(repeated, first)),
-            lines], schema=_ARROW)
+        self.start, self.end, self.from_word, self.to_word = (x[worded] for x in (start, end, from_word, to_word))
+        self.first = np.searchsorted(self.start, offsets)
+        self.owner = tb.owners(self.first)
+        names, borders = tb.text_buffer(batch["host"])
+        self.host = tb.span_hashes(names, borders[:-1], borders[1:])
+        self.keys = tb.sequence_hashes(self.words, self.from_word, self.to_word) ^ self.host[self.owner]
+
+    def among(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each line's key is in a sorted array."""
+        return keys[np.minimum(np.searchsorted(keys, self.keys), len(keys) - 1)] == self.keys if len(
+            keys) else np.zeros(len(self.keys), bool)
+
+
+def _lists(values: np.ndarray, owner: np.ndarray, texts: int) -> pa.ListArray:
+    """The values of each text as a list; ``owner`` ascends."""
+    return pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def _line_keys(batches):
+    """The distinct lines of each text."""
+    for batch in tb.text_slices(batches):
+        lines = _Lines(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lines.keys[~tb.repeats(lines.keys, lines.owner)[1]].view(np.int64))], ["line"])
+
+
+def _shared_text(frequent: np.ndarray):
+    """Texts with frequent lines: those lines, and three-word windows inside them and in the other lines."""
+    def find(batches):
+        for batch in tb.text_slices(batches):
+            lines, size = _Lines(batch), len(batch)
+            shared = lines.among(frequent)
+            length = lines.to_word - lines.from_word
+            n_words, n_shared = np.diff(lines.first_word), tb.per_text(length * shared, lines.first)
+            # Under a fifth of a text in shared lines: it is no copy and needs no windows.
+            count = np.where((5 * n_shared >= n_words)[lines.owner], np.maximum(length - 2, 1), 0)
+            begin = tb.gathered(np.arange(len(lines.words)), lines.from_word, count)
+            owner, own = np.repeat(lines.owner, count), np.repeat(~shared, count)
+            windows = tb.sequence_hashes(
+                lines.words, begin, np.minimum(begin + 3, np.repeat(lines.to_word, count))) ^ lines.host[owner]
+            new = ~tb.repeats(windows, owner)[1]
+            listed = shared & ~tb.repeats(lines.keys, lines.owner)[1]
+            yield pa.RecordBatch.from_arrays([
+                batch["row_id"], pa.array(n_words), _lists(lines.keys[listed], lines.owner[listed], size),
+                _lists(windows[new & own], owner[new & own], size),
+                _lists(windows[new & ~own], owner[new & ~own], size)],
+                ["row_id", "n_words", "lines", "own", "others"]).filter(pa.array(n_shared > 0))
+
+    return find
+
+
+def _judge(template: np.ndarray, min_words: int, max_repeat_percent: int):
+    """Measure and judge texts, and take the template lines out of those that are kept."""
+    def judge(batches):
+        for batch in tb.text_slices(batches):
+            lines = _Lines(batch)
+            data, offsets, words, first = lines.data, lines.offsets, lines.words, lines.first_word
+            characters = np.concatenate([[0], np.cumsum(~CONTINUATION[data], dtype=np.int64)])
+            symbols = np.concatenate([[0], np.cumsum(SYMBOLS[data], dtype=np.int64)])
+
+            # Words inside a three-word window that its text has more than once.
+            owner = tb.owners(first)
+            window = np.flatnonzero(owner[2:] == owner[:-2]) if len(owner) > 2 else np.zeros(0, np.int64)
+            often, _ = tb.repeats(tb.sequence_hashes(words, window, window + 3), owner[window])
+            repeated = np.zeros(len(words), bool)
+            for step in range(3):
+                repeated[window[often] + step] = True
+            _, duplicate = tb.repeats(tb.span_hashes(data, lines.start, lines.end), lines.owner)
+
+            n_words, n_repeated = np.diff(first), tb.per_text(repeated, first)
+            failed = (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words)
+            gone = lines.among(template)
+            n_gone = tb.per_text((lines.to_word - lines.from_word) * gone, lines.first)
+            kept = ~failed & ~((n_words - n_gone < min_words) & (2 * n_gone > n_words))
+
+            # A line goes with the line feed behind it; rejected texts go whole.
+            border = np.zeros(len(data) + 1, np.int8)
+            border[lines.start[gone]] += 1
+            border[np.minimum(lines.end + 1, offsets[1:][lines.owner])[gone]] -= 1
+            stays = (np.cumsum(border[:-1], dtype=np.int8) == 0) & np.repeat(kept, np.diff(offsets))
+            place = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
+            texts = pa.Array.from_buffers(pa.string(), len(batch), [
+                pa.py_buffer(np.packbits(kept, bitorder="little")), pa.py_buffer(place), pa.py_buffer(data[stays])])
+            yield pa.RecordBatch.from_arrays([
+                batch["row"], pa.array(n_words),
+                pa.array(tb.per_text(characters[lines.word_end] - characters[lines.word_start], first)),
+                pa.array(symbols[offsets[1:]] - symbols[offsets[:-1]]),
+                pa.array(tb.per_text(duplicate, lines.first)), pa.array(n_repeated),
+                pa.array(failed), pa.array(kept), texts], ["row", *_COUNTS, "base_failed", "kept", "text"])
+
+    return judge
+
+
+def _keys(lines: DataFrame) -> np.ndarray:
+    """Sorted line keys, for every task: eight bytes for a line that many documents hold."""
+    return np.sort(lines.select("line").toArrow()["line"].to_numpy().view(np.uint64))
+
+
+def _template_lines(texts: DataFrame, max_documents: int) -> np.ndarray:
+    """Keys of the lines that more than ``max_documents`` documents of a host hold, near copies counted once."""
+    frequent = materialize(texts.mapInArrow(_line_keys, "line long").groupBy("line").agg(
+        F.count("*").alias("documents")).where(F.col("documents") > max_documents))
+    shared = materialize(texts.withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(
+        _shared_text(_keys(frequent)),
+        "row_id long, n_words long, lines array<long>, own array<long>, others array<long>"))
+    lines = shared.select("row_id", F.explode("lines").alias("line")).join(frequent, "line")
+    own = shared.select("row_id", F.explode("own").alias("window"))
+    holders = own.select("window").union(shared.select(F.explode("others"))).groupBy("window").agg(
+        F.count("*").alias("documents"))
+    found = own.join(holders, "window").groupBy("row_id").agg(
+        F.sort_array(F.collect_list("documents")).alias("found"))
+    # How many documents hold the text outside the shared lines.  An edit changes few of a line's
+    # windows, so half of them decide; with under a twentieth of the text, the shared lines do.
+    middle = F.greatest(F.size("found") / 2, F.col("n_words") / 20).cast("int")
+    rarest = lines.groupBy("row_id").agg(F.min("documents").alias("rarest"))
+    copies = (shared.where("size(own) + size(others) > 0").select("row_id", "n_words")
+              .join(rarest, "row_id").join(found, "row_id", "left")
+              .select("row_id", F.coalesce(F.get("found", middle), "rarest").alias("copies")))
+    return _keys(lines.join(copies, "row_id", "left").groupBy("line")
+                 .agg(F.sum(1 / F.coalesce("copies", F.lit(1))).alias("groups"))
+                 .where(F.round("groups", 6) > max_documents))
+
+
+def _judged(docs: DataFrame, host: str, min_words: int, max_repeat_percent: int,
+            max_documents: int) -> DataFrame:
+    """The verdict of each row, with its other columns in ``row``."""
+    texts = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"),
+                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
+    template = _template_lines(texts.select("host", "text"), max_documents)
+    counts = "".join(f", {name} long" for name in _COUNTS)
+    return texts.mapInArrow(
+        _judge(template, min_words, max_repeat_percent),
+        f"row {texts.schema['row'].dataType.simpleString()}{counts}, base_failed boolean, kept boolean, text string")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
@@ -89,34 +183,12 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     ``max_repeat_percent`` of them in three-word windows that the text repeats.
     ``kept`` is false for those, and for documents that are depleted: without the
     lines found in more than ``max_documents`` documents of their host they hold
-    fewer than ``min_words`` words and under half of their text.
+    fewer than ``min_words`` words and under half of their text.  ``text`` is the
+    text of a kept document without those lines, and NULL for others.
 
-    A NULL text is empty and fails; NULL hosts count as one host; rows repeating a
-    ``doc_id`` are judged one by one.  An empty table gives no rows.
+    Near copies count as one document.  A NULL text is empty and fails; NULL hosts
+    count as one host; rows repeating a ``doc_id`` are judged one by one.  An empty
+    table gives no rows.
     """
-    measured = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"),
-                    F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
-        .mapInArrow(_measure, _MEASURED)
-        .withColumn("base_failed", (F.col("n_words") < min_words) | (
-            100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))))
-
-    lines = measured.select("row_id", "host", "n_words", F.explode("lines").alias("l")).select(
-        "row_id", "host", "n_words", "l.line", "l.words")
-    frequent = (lines.groupBy("host", "line").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") > max_documents))
-    shared = materialize(lines.join(frequent.select("host", "line"), ["host", "line"]))
-    # Documents that mostly hold text of their own: under half of it is in shared lines.
-    carriers = (shared.groupBy("row_id").agg(F.sum("words").alias("shared"),
-                                             F.first("n_words").alias("n_words"))
-                .where(2 * F.col("shared") < F.col("n_words")).select("row_id"))
-    template = (shared.join(carriers, "row_id", "left_semi").groupBy("host", "line")
-                .agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents))
-    depleted = (shared.join(template.select("host", "line"), ["host", "line"], "left_semi")
-                .groupBy("row_id").agg(F.sum("words").alias("gone"), F.first("n_words").alias("n_words"))
-                .where((F.col("n_words") - F.col("gone") < min_words)
-                       & (2 * F.col("gone") > F.col("n_words")))
-                .select("row_id", F.lit(True).alias("depleted")))
-    return measured.drop("lines").join(depleted, "row_id", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & F.col("depleted").isNull()).alias("kept"))
+    return _judged(docs, host, min_words, max_repeat_percent, max_documents).select(
+        F.col("row.doc_id").cast("long").alias("doc_id"), *_COUNTS, "base_failed", "kept", "text")

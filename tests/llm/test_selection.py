@@ -43,6 +43,21 @@ def test_template_lines_deplete_but_copies_stay(spark):
     assert {r.doc_id for r in rows.where("not kept").collect()} == set(range(10))
 
 
+def test_template_lines_on_a_host_without_other_pages(spark):
+    """Made up: every page is mostly menu, on one host a long one; near copies have a word changed in each."""
+    def own(name, words):
+        return " ".join(f"{name}w{i}" for i in range(words))
+
+    pages = [(i, f"{own('menu', 60)}\n{own(f'p{i}', 40)}", "short") for i in range(30)]
+    pages += [(i, f"{own('menu', 400)}\n{own(f'p{i}', 40)}", "long") for i in range(100, 130)]
+    edited = [own("c", 120).split(" ") for _ in range(90)]
+    for i, words in enumerate(edited):
+        words[i] = f"edit{i}"
+    pages += [(200 + i, " ".join(w[:50]) + "\n" + " ".join(w[50:]), "copies") for i, w in enumerate(edited)]
+    rows = line_quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in rows.where("kept").collect()} == {i: t for i, t, _ in pages if i >= 200}
+
+
 def test_fingerprint_groups(docs, texts):
     def fingerprint(text):
         words = WORD.findall(_lower(text))
