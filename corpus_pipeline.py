@@ -2,7 +2,7 @@
 
 ``STAGES`` lists (name, function) pairs.  A function takes the documents that the
 stage before kept and the folder with the other tables; all but the last return
-documents with their columns unchanged.
+documents with the same columns.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop short, repetitive and template-only documents."""
-    return _without(docs, line_quality.judge_documents(docs).where("not kept"))
+    """Drop short, repetitive and template-only documents, and template lines from the others."""
+    kept = line_quality.kept_documents(docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -192,3 +192,10 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     """
     return _judged(docs, host, min_words, max_repeat_percent, max_documents).select(
         F.col("row.doc_id").cast("long").alias("doc_id"), *_COUNTS, "base_failed", "kept", "text")
+
+
+def kept_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
+                   max_repeat_percent: int = 50, max_documents: int = 20) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, without template lines and with all columns of ``docs``."""
+    return _judged(docs, host, min_words, max_repeat_percent, max_documents).where("kept").select(
+        *("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -58,6 +58,19 @@ def test_template_lines_on_a_host_without_other_pages(spark):
     assert {r.doc_id: r.text for r in rows.where("kept").collect()} == {i: t for i, t, _ in pages if i >= 200}
 
 
+def test_kept_texts_lose_their_template_lines(spark):
+    """Made-up pages with a menu line at the start, amid and at the end."""
+    def page(i):
+        return " ".join(f"p{i}w{n}" for n in range(70)), " ".join(f"é{i}w{n}" for n in range(9))
+
+    rows = [(i, "\n".join(["Home  News", page(i)[0], "", "Home News ", page(i)[1], "Contact us"]), "x", "de")
+            for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    want = {(i, f"{page(i)[0]}\n\n{page(i)[1]}\n", "x", "de") for i in range(25)}
+    assert {tuple(r) for r in line_quality.kept_documents(docs).collect()} == want
+    assert {r.text for r in line_quality.judge_documents(docs).collect()} == {w[1] for w in want}
+
+
 def test_fingerprint_groups(docs, texts):
     def fingerprint(text):
         words = WORD.findall(_lower(text))
