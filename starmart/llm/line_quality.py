@@ -67,7 +67,10 @@ def _line_keys(batches):
 
 
 def _shared_text(frequent: np.ndarray):
-    """Texts with frequent lines: those lines, and three-word windows inside them and in the other lines."""
+    """Texts with frequent lines: those lines, and the three-word windows of their ``own`` lines.
+
+    The windows of a frequent line are ``others``, listed with the line by one text of a slice.
+    """
     def find(batches):
         for batch in tb.text_slices(batches):
             lines, size = _Lines(batch), len(batch)
@@ -75,18 +78,25 @@ def _shared_text(frequent: np.ndarray):
             length = lines.to_word - lines.from_word
             n_words, n_shared = np.diff(lines.first_word), tb.per_text(length * shared, lines.first)
             # Under a fifth of a text in shared lines: it is no copy and needs no windows.
-            count = np.where((5 * n_shared >= n_words)[lines.owner], np.maximum(length - 2, 1), 0)
+            alike = 5 * n_shared >= n_words
+            needed = alike[lines.owner]
+            again = np.flatnonzero(shared & needed)
+            needed[again] = False
+            needed[again[np.unique(lines.keys[again], return_index=True)[1]]] = True
+            count = np.where(needed, np.maximum(length - 2, 1), 0)
             begin = tb.gathered(np.arange(len(lines.words)), lines.from_word, count)
-            owner, own = np.repeat(lines.owner, count), np.repeat(~shared, count)
+            owner, own, keys = (np.repeat(x, count) for x in (lines.owner, ~shared, lines.keys))
             windows = tb.sequence_hashes(
                 lines.words, begin, np.minimum(begin + 3, np.repeat(lines.to_word, count))) ^ lines.host[owner]
-            new = ~tb.repeats(windows, owner)[1]
+            own_windows, own_owner = windows[own], owner[own]
+            new = ~tb.repeats(own_windows, own_owner)[1]
             listed = shared & ~tb.repeats(lines.keys, lines.owner)[1]
             yield pa.RecordBatch.from_arrays([
-                batch["row_id"], pa.array(n_words), _lists(lines.keys[listed], lines.owner[listed], size),
-                _lists(windows[new & own], owner[new & own], size),
-                _lists(windows[new & ~own], owner[new & ~own], size)],
-                ["row_id", "n_words", "lines", "own", "others"]).filter(pa.array(n_shared > 0))
+                batch["row_id"], pa.array(n_words), pa.array(alike),
+                _lists(lines.keys[listed], lines.owner[listed], size),
+                _lists(own_windows[new], own_owner[new], size),
+                _lists(windows[~own], owner[~own], size), _lists(keys[~own], owner[~own], size)],
+                ["row_id", "n_words", "alike", "lines", "own", "others", "others_of"]).filter(pa.array(n_shared > 0))
 
     return find
 
@@ -144,18 +154,22 @@ def _template_lines(texts: DataFrame, max_documents: int) -> np.ndarray:
         F.count("*").alias("documents")).where(F.col("documents") > max_documents))
     shared = materialize(texts.withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(
         _shared_text(_keys(frequent)),
-        "row_id long, n_words long, lines array<long>, own array<long>, others array<long>"))
+        "row_id long, n_words long, alike boolean, lines array<long>, own array<long>, "
+        "others array<long>, others_of array<long>"))
     lines = shared.select("row_id", F.explode("lines").alias("line")).join(frequent, "line")
     own = shared.select("row_id", F.explode("own").alias("window"))
-    holders = own.select("window").union(shared.select(F.explode("others"))).groupBy("window").agg(
-        F.count("*").alias("documents"))
+    inside = shared.select(F.explode(F.arrays_zip("others", "others_of")).alias("w")).select(
+        F.col("w.others").alias("window"), F.col("w.others_of").alias("line")).distinct()
+    holders = own.select("window", F.lit(1).alias("documents")).union(
+        inside.join(frequent, "line").select("window", "documents")).groupBy("window").agg(
+            F.sum("documents").alias("documents"))
     found = own.join(holders, "window").groupBy("row_id").agg(
         F.sort_array(F.collect_list("documents")).alias("found"))
     # How many documents hold the text outside the shared lines.  An edit changes few of a line's
     # windows, so half of them decide; with under a twentieth of the text, the shared lines do.
     middle = F.greatest(F.size("found") / 2, F.col("n_words") / 20).cast("int")
     rarest = lines.groupBy("row_id").agg(F.min("documents").alias("rarest"))
-    copies = (shared.where("size(own) + size(others) > 0").select("row_id", "n_words")
+    copies = (shared.where("alike").select("row_id", "n_words")
               .join(rarest, "row_id").join(found, "row_id", "left")
               .select("row_id", F.coalesce(F.get("found", middle), "rarest").alias("copies")))
     return _keys(lines.join(copies, "row_id", "left").groupBy("line")
