@@ -9,10 +9,12 @@ stand that many places off, which finds passages with words put in or left out.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ from starmart.session import materialize
 #: Bytes between words, once A-Z are a-z: all of ASCII but digits and a-z.
 BETWEEN_WORDS = tb.char_table(bytes(b for b in range(128) if not chr(b).isdigit() and not 97 <= b <= 122))
 
-_INDEX = ("doc_ids array<long>, first array<int>, terms array<long>, term_first array<int>, "
+_INDEX = ("shard long, doc_ids array<long>, first array<int>, terms array<long>, term_first array<int>, "
           "positions array<int>")
 
+_FOUND = ("shard long, row long, doc_id long, n_words long, "
+          "passages array<struct<item_id:long,start:int,end:int>>")
+
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = tb.text_buffer(column)
@@ -33,22 +38,23 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tb.span_hashes(data, starts, ends), first
 
 
-def _lists(*columns: np.ndarray) -> list[pa.Array]:
+def _lists(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
     """One row that holds each array as a list."""
     return [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in columns]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The stored index of all words of ``docs`` (``doc_id``, ``text``): one row per shard."""
+    """The stored index of all words of ``docs`` (``doc_id``, ``text``): one row per numbered shard."""
     def build(batches):
-        for batch in tb.text_slices(batches):
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(tb.text_slices(batches)):
             words, first = _terms(batch["text"])
             positions = np.argsort(words, kind="stable")
             terms, term_first = np.unique(words[positions], return_index=True)
-            yield pa.RecordBatch.from_arrays(_lists(
-                batch["doc_id"].to_numpy(), first.astype(np.int32), terms.view(np.int64),
-                np.append(term_first, len(words)).astype(np.int32), positions.astype(np.int32)),
-                ["doc_ids", "first", "terms", "term_first", "positions"])
+            yield pa.RecordBatch.from_arrays([pa.array([task + number]), *_lists(
+                batch["doc_id"], first.astype(np.int32), terms.view(np.int64),
+                np.append(term_first, len(words)).astype(np.int32), positions.astype(np.int32))],
+                ["shard", "doc_ids", "first", "terms", "term_first", "positions"])
 
     return materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, _INDEX))
 
@@ -88,9 +94,9 @@ def _searcher(windows, slop):
     def search(batches):
         for batch in batches:
             for shard in range(len(batch)):
-                doc_ids, first, terms, term_first, positions = (
-                    batch[name][shard].values.to_numpy() for name in
-                    ("doc_ids", "first", "terms", "term_first", "positions"))
+                doc_ids = batch["doc_ids"][shard].values
+                first, terms, term_first, positions = (
+                    batch[name][shard].values.to_numpy() for name in ("first", "terms", "term_first", "positions"))
                 terms, hits = terms.view(np.uint64), [[] for _ in doc_ids]
                 for length, (phrases, items) in windows.items() if len(terms) else ():
                     at = np.minimum(np.searchsorted(terms, phrases), len(terms) - 1)
@@ -110,10 +116,10 @@ def _searcher(windows, slop):
                             else:
                                 mine.append({"item_id": item, "start": start, "end": start + length})
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc_ids), pa.array(np.diff(first).astype(np.int64)), pa.array(
+                    pa.repeat(batch["shard"][shard], len(doc_ids)), pa.array(np.arange(len(doc_ids))), doc_ids, pa.array(np.diff(first).astype(np.int64)), pa.array(
                         hits, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()),
                                                   ("end", pa.int32())])))],
-                    ["doc_id", "n_words", "passages"])
+                    ["shard", "row", "doc_id", "n_words", "passages"])
     return search
 
 
@@ -124,27 +130,24 @@ def find_passages(index: DataFrame, benchmark: DataFrame, width: int = 10, slop:
     A passage is ``width`` consecutive words of a ``benchmark`` item (``item_id``,
     ``text``), or all of a shorter item.  Each task holds ``block`` items at a time;
     more items are searched in further blocks.  NULL and empty texts have no words,
-    and an item without words matches nothing.
+    and an item without words or without an id matches nothing.  Rows that repeat a
+    ``doc_id``, or have none, are searched one by one; an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit(""))).where(
         "item_id is not null").distinct()
-    blocks = [index.mapInArrow(_searcher(phrase_windows([tuple(x) for x in part], width), slop),
-                               "doc_id long, n_words long, passages array<struct<item_id:long,start:int,end:int>>")
-              for part in batched(items.toLocalIterator(), block)] or [
-        index.mapInArrow(_searcher({}, slop),
-                         "doc_id long, n_words long, passages array<struct<item_id:long,start:int,end:int>>")]
-    found = blocks[0]
-    for more in blocks[1:]:
-        found = found.union(more)
+    windows = [phrase_windows([tuple(x) for x in part], width) for part in batched(items.toLocalIterator(), block)]
+    blocks = [index.mapInArrow(_searcher(part, slop), _FOUND) for part in windows or [{}]]
+    found = reduce(DataFrame.union, blocks)
     if len(blocks) > 1:
-        found = found.groupBy("doc_id", "n_words").agg(
+        # A row's place in the index tells it from others with its doc_id.
+        found = found.groupBy("shard", "row", "doc_id", "n_words").agg(
             F.flatten(F.collect_list("passages")).alias("passages"))
-    return found
+    return found.select("doc_id", "n_words", "passages")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, block: int = 10_000) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages and which items those are from."""
-    found = find_passages(build_index(docs), benchmark, width)
+    found = find_passages(build_index(docs), benchmark, width, block=block)
     words = F.array_distinct(F.flatten(F.transform(
         "passages", lambda p: F.sequence(p["start"], p["end"] - 1))))
     items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"].cast("string"))))

@@ -6,15 +6,18 @@ carry it.  They are taken out of the texts, and documents with little left are
 rejected.
 
 Copies of one document also share all their lines, though none of them is
-template text.  Each group of copies or near copies therefore counts once per line:
-a document counts as one over the number of documents that hold its remaining text,
-which is one for a page with text of its own, however much template is around it.
+template text, so near copies count as one document.  They are told by bands: a band
+joins the smallest hashes of a text's five-word windows under some hash functions.  Some of
+these functions take all windows alike, the others all lines, so texts share bands if most of
+their words and most of their lines agree, which a long menu or many short ones alone don't bring
+about.  A document goes by the band that most texts share with it, or by its own text if none does.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ NEW_LINE = tb.char_table(b"\n")
 #: A continuation byte of UTF-8 starts no character.
 CONTINUATION = tb.char_table(bytes(range(0x80, 0xC0)))
 
+#: Words in a window, bands per text, and a band's hash functions that take windows and lines alike.
+WINDOW, BANDS, BY_WINDOW, BY_LINE = 5, 16, 3, 7
+_FACTORS = np.random.default_rng(7).integers(
+    1, 2**63, (BANDS, BY_WINDOW + BY_LINE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -46,10 +54,12 @@ class _Lines:
         self.host = tb.span_hashes(names, borders[:-1], borders[1:])
         self.keys = tb.sequence_hashes(self.words, self.from_word, self.to_word) ^ self.host[self.owner]
 
-    def among(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each line's key is in a sorted array."""
-        return keys[np.minimum(np.searchsorted(keys, self.keys), len(keys) - 1)] == self.keys if len(
-            keys) else np.zeros(len(self.keys), bool)
+    def among(self, keys: pa.ListArray) -> np.ndarray:
+        """Whether each line's key is in the list of its text."""
+        mark = np.uint64(0x9E3779B97F4A7C15)
+        listed = pc.list_flatten(keys).to_numpy().view(np.uint64) ^ (
+            pc.list_parent_indices(keys).to_numpy().astype(np.uint64) * mark)
+        return np.isin(self.keys ^ (self.owner.astype(np.uint64) * mark), listed)
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, texts: int) -> pa.ListArray:
@@ -58,50 +68,38 @@ def _lists(values: np.ndarray, owner: np.ndarray, texts: int) -> pa.ListArray:
         pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _line_keys(batches):
-    """The distinct lines of each text."""
+def _bands(lines: _Lines) -> np.ndarray:
+    """``BANDS`` numbers for each text that has words."""
+    length = lines.to_word - lines.from_word
+    count = np.maximum(length - WINDOW + 1, 1)
+    begin = tb.gathered(np.arange(len(lines.words)), lines.from_word, count)
+    hashes = tb.sequence_hashes(lines.words, begin, np.minimum(begin + WINDOW, np.repeat(lines.to_word, count)))
+    in_line = np.repeat(count, count).astype(np.uint64)
+    starts = np.concatenate([[0], np.cumsum(count)])[np.unique(lines.first[:-1][np.diff(lines.first) > 0])]
+    bands = np.zeros((len(starts), BANDS), np.uint64)
+    for band, factors in enumerate(_FACTORS):
+        for number, factor in enumerate(factors):
+            # The upper half of the product depends on all bits of the hash.
+            values = (hashes * factor) >> np.uint64(32)
+            least = np.minimum.reduceat(values if number < BY_WINDOW else values * in_line, starts)
+            bands[:, band] = (bands[:, band] ^ least) * factor
+            bands[:, band] ^= bands[:, band] >> np.uint64(31)
+    return bands
+
+
+def _signatures(batches):
+    """The distinct lines of each text, and its bands."""
     for batch in tb.text_slices(batches):
         lines = _Lines(batch)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lines.keys[~tb.repeats(lines.keys, lines.owner)[1]].view(np.int64))], ["line"])
-
-
-def _shared_text(frequent: np.ndarray):
-    """Texts with frequent lines: those lines, and the three-word windows of their ``own`` lines.
-
-    The windows of a frequent line are ``others``, listed with the line by one text of a slice.
-    """
-    def find(batches):
-        for batch in tb.text_slices(batches):
-            lines, size = _Lines(batch), len(batch)
-            shared = lines.among(frequent)
-            length = lines.to_word - lines.from_word
-            n_words, n_shared = np.diff(lines.first_word), tb.per_text(length * shared, lines.first)
-            # Under a fifth of a text in shared lines: it is no copy and needs no windows.
-            alike = 5 * n_shared >= n_words
-            needed = alike[lines.owner]
-            again = np.flatnonzero(shared & needed)
-            needed[again] = False
-            needed[again[np.unique(lines.keys[again], return_index=True)[1]]] = True
-            count = np.where(needed, np.maximum(length - 2, 1), 0)
-            begin = tb.gathered(np.arange(len(lines.words)), lines.from_word, count)
-            owner, own, keys = (np.repeat(x, count) for x in (lines.owner, ~shared, lines.keys))
-            windows = tb.sequence_hashes(
-                lines.words, begin, np.minimum(begin + 3, np.repeat(lines.to_word, count))) ^ lines.host[owner]
-            own_windows, own_owner = windows[own], owner[own]
-            new = ~tb.repeats(own_windows, own_owner)[1]
-            listed = shared & ~tb.repeats(lines.keys, lines.owner)[1]
-            yield pa.RecordBatch.from_arrays([
-                batch["row_id"], pa.array(n_words), pa.array(alike),
-                _lists(lines.keys[listed], lines.owner[listed], size),
-                _lists(own_windows[new], own_owner[new], size),
-                _lists(windows[~own], owner[~own], size), _lists(keys[~own], owner[~own], size)],
-                ["row_id", "n_words", "alike", "lines", "own", "others", "others_of"]).filter(pa.array(n_shared > 0))
-
-    return find
+        new = ~tb.repeats(lines.keys, lines.owner)[1]
+        worded = np.flatnonzero(np.diff(lines.first_word))
+        bands = _bands(lines) if len(worded) else np.zeros((0, BANDS), np.uint64)
+        yield pa.RecordBatch.from_arrays([
+            batch["text_key"], _lists(lines.keys[new], lines.owner[new], len(batch)),
+            _lists(bands.reshape(-1), np.repeat(worded, BANDS), len(batch))], ["text_key", "lines", "bands"])
 
 
-def _judge(template: np.ndarray, min_words: int, max_repeat_percent: int):
+def _judge(min_words: int, max_repeat_percent: int):
     """Measure and judge texts, and take the template lines out of those that are kept."""
     def judge(batches):
         for batch in tb.text_slices(batches):
@@ -121,7 +119,7 @@ def _judge(template: np.ndarray, min_words: int, max_repeat_percent: int):
 
             n_words, n_repeated = np.diff(first), tb.per_text(repeated, first)
             failed = (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words)
-            gone = lines.among(template)
+            gone = lines.among(batch["template"])
             n_gone = tb.per_text((lines.to_word - lines.from_word) * gone, lines.first)
             kept = ~failed & ~((n_words - n_gone < min_words) & (2 * n_gone > n_words))
 
@@ -143,49 +141,35 @@ def _judge(template: np.ndarray, min_words: int, max_repeat_percent: int):
     return judge
 
 
-def _keys(lines: DataFrame) -> np.ndarray:
-    """Sorted line keys, for every task: eight bytes for a line that many documents hold."""
-    return np.sort(lines.select("line").toArrow()["line"].to_numpy().view(np.uint64))
-
-
-def _template_lines(texts: DataFrame, max_documents: int) -> np.ndarray:
-    """Keys of the lines that more than ``max_documents`` documents of a host hold, near copies counted once."""
-    frequent = materialize(texts.mapInArrow(_line_keys, "line long").groupBy("line").agg(
-        F.count("*").alias("documents")).where(F.col("documents") > max_documents))
-    shared = materialize(texts.withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(
-        _shared_text(_keys(frequent)),
-        "row_id long, n_words long, alike boolean, lines array<long>, own array<long>, "
-        "others array<long>, others_of array<long>"))
-    lines = shared.select("row_id", F.explode("lines").alias("line")).join(frequent, "line")
-    own = shared.select("row_id", F.explode("own").alias("window"))
-    inside = shared.select(F.explode(F.arrays_zip("others", "others_of")).alias("w")).select(
-        F.col("w.others").alias("window"), F.col("w.others_of").alias("line")).distinct()
-    holders = own.select("window", F.lit(1).alias("documents")).union(
-        inside.join(frequent, "line").select("window", "documents")).groupBy("window").agg(
-            F.sum("documents").alias("documents"))
-    found = own.join(holders, "window").groupBy("row_id").agg(
-        F.sort_array(F.collect_list("documents")).alias("found"))
-    # How many documents hold the text outside the shared lines.  An edit changes few of a line's
-    # windows, so half of them decide; with under a twentieth of the text, the shared lines do.
-    middle = F.greatest(F.size("found") / 2, F.col("n_words") / 20).cast("int")
-    rarest = lines.groupBy("row_id").agg(F.min("documents").alias("rarest"))
-    copies = (shared.where("alike").select("row_id", "n_words")
-              .join(rarest, "row_id").join(found, "row_id", "left")
-              .select("row_id", F.coalesce(F.get("found", middle), "rarest").alias("copies")))
-    return _keys(lines.join(copies, "row_id", "left").groupBy("line")
-                 .agg(F.sum(1 / F.coalesce("copies", F.lit(1))).alias("groups"))
-                 .where(F.round("groups", 6) > max_documents))
+def _template_lines(texts: DataFrame, max_documents: int) -> DataFrame:
+    """``text_key`` and ``template``: the lines of a text that over ``max_documents`` documents of its host hold."""
+    signed = materialize(texts.mapInArrow(_signatures, "text_key long, lines array<long>, bands array<long>"))
+    lines = signed.select("text_key", F.explode("lines").alias("line"))
+    # Only lines in as many texts can be in as many documents.
+    frequent = lines.groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+    held = materialize(lines.join(frequent, "line").select("text_key", "line").distinct())
+    bands = materialize(signed.join(held.select("text_key").distinct(), "text_key", "left_semi").select(
+        "text_key", F.explode("bands").alias("band")).distinct())
+    shared = bands.groupBy("band").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
+    largest = F.max(F.struct("texts", "band")).alias("largest")
+    copies = bands.join(shared, "band").groupBy("text_key").agg(largest).select(
+        "text_key", F.col("largest.band").alias("copy"))
+    template = held.join(copies, "text_key", "left").groupBy("line").agg(
+        F.count_distinct(F.coalesce("copy", "text_key")).alias("documents")).where(F.col("documents") > max_documents)
+    # A text's lines bound its list.
+    return materialize(held.join(template, "line").groupBy("text_key").agg(F.collect_list("line").alias("template")))
 
 
 def _judged(docs: DataFrame, host: str, min_words: int, max_repeat_percent: int,
             max_documents: int) -> DataFrame:
     """The verdict of each row, with its other columns in ``row``."""
     texts = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"),
-                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
-    template = _template_lines(texts.select("host", "text"), max_documents)
+                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text"
+                        ).withColumn("text_key", F.xxhash64("host", "text"))
+    template = _template_lines(texts.select("text_key", "host", "text"), max_documents)
     counts = "".join(f", {name} long" for name in _COUNTS)
-    return texts.mapInArrow(
-        _judge(template, min_words, max_repeat_percent),
+    return texts.join(template, "text_key", "left").select("row", "host", "text", "template").mapInArrow(
+        _judge(min_words, max_repeat_percent),
         f"row {texts.schema['row'].dataType.simpleString()}{counts}, base_failed boolean, kept boolean, text string")
 
 

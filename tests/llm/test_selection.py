@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -58,6 +59,25 @@ def test_template_lines_on_a_host_without_other_pages(spark):
     assert {r.doc_id: r.text for r in rows.where("kept").collect()} == {i: t for i, t, _ in pages if i >= 200}
 
 
+def test_pages_built_from_shared_blocks(spark):
+    """Made-up pages of one host: a menu and four of ten blocks, so no text is on one page alone."""
+    lines = {name: " ".join(f"{name}w{i}" for i in range(30)) for name in ("menu", *"abcdefghij")}
+    pages = [(i, "\n".join([lines["menu"], *(lines[b] for b in blocks)]), "host")
+             for i, blocks in enumerate(combinations("abcdefghij", 4))]
+    rows = line_quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert rows.where("kept").count() == 0
+    assert rows.count() == len(pages) == 210
+
+
+def test_quality_of_odd_tables(spark, docs):
+    """NULL texts fail, rows that repeat an id are judged alone, and an empty table gives no rows."""
+    rows = spark.createDataFrame([(None, None, None), (1, " ".join(f"w{i}" for i in range(60)), None), (1, "short", "x")],
+                                 "doc_id long, text string, source string")
+    assert sorted((r.doc_id or 0, r.n_words, r.kept) for r in line_quality.judge_documents(rows).collect()) == [
+        (0, 0, False), (1, 1, False), (1, 60, True)]
+    assert line_quality.judge_documents(docs.limit(0)).count() == 0
+
+
 def test_kept_texts_lose_their_template_lines(spark):
     """Made-up pages with a menu line at the start, amid and at the end."""
     def page(i):
@@ -116,6 +136,34 @@ def test_passages(spark):
     assert {r.doc_id for r in near.where("size(passages) > 0").collect()} == {1, 2, 5, 6}
 
 
+def test_passages_match_a_word_by_word_search(spark, docs, texts):
+    """Short items over few words, in one block and in blocks of one; rows repeat ids and lack them."""
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    rows = [(i // 2 if i % 5 else None, t) for i, t in texts.items()]
+    items = [(i, " ".join(word.findall(_lower(t))[i:i + 14])) for i, t in texts.items() if t and i % 6 == 0]
+
+    def measure(text):
+        words, hit, found = word.findall(_lower(text)), set(), set()
+        for item, phrase in items:
+            wanted = phrase.split(" ") if phrase else []
+            n = min(10, len(wanted))
+            for part in {tuple(wanted[k:k + n]) for k in range(len(wanted) - n + 1)} if n else ():
+                for at in range(len(words) - n + 1):
+                    if tuple(words[at:at + n]) == part:
+                        hit.update(range(at, at + n))
+                        found.add(item)
+        return len(words), len(hit), len(found)
+
+    want = Counter((i, *measure(t)) for i, t in rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sum(n for row, n in want.items() if row[2]) > 10
+    for block in (10_000, 1):
+        found = decontamination.contamination(table, benchmark, block=block)
+        assert Counter(tuple(r)[:4] for r in found.collect()) == want
+    assert decontamination.contamination(docs.limit(0), benchmark).count() == 0
+
+
 def test_toxic_words_are_learnt(spark):
     """Made-up labels: texts with one of three words are toxic; a fifth is held out."""
     bad, rows = ["grunk", "blarg", "snorf"], []
