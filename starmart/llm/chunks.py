@@ -16,6 +16,7 @@ import numpy as np
 #: White space on which regular expression engines disagree; such a text stays whole.
 _RARE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _RUN = re.compile(r"[ \t\r\n][ \t\r\n]")
+_SPACED = re.compile(" *[^ ]+| +")
 _CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 #: A comma or full stop that may belong to one word with the space or mark before it.
 _MARKS = re.compile("[^A-Za-z0-9\n\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][,.]")
@@ -39,12 +40,19 @@ def chunks(text: str, at_marks: bool = False) -> list[str]:
     return text.replace(" ", _CUT + " ").split(_CUT)
 
 
+def spaced_chunks(text: str) -> list[str]:
+    """Chunks cut before spaces alone, for vocabularies whose tokens may end in other white space."""
+    if "  " in text or _CUT in text:
+        return _SPACED.findall(text)
+    return text.replace(" ", _CUT + " ").split(_CUT)
+
+
 class ChunkTokens:
-    """Token ids of each chunk seen so far; forgets all of them at ``capacity``."""
+    """Token ids of each chunk that ``cut`` makes of the texts so far; forgets all of them at ``capacity``."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], at_marks: bool = False,
-                 capacity: int = 1_000_000):
-        self.encode, self.at_marks, self.capacity = encode, at_marks, capacity
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
+                 cut: Callable[[str], list[str]] = chunks, capacity: int = 1_000_000):
+        self.encode, self.cut, self.capacity = encode, cut, capacity
         self._clear()
 
     def _clear(self) -> None:
@@ -64,7 +72,7 @@ class ChunkTokens:
 
     def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the chunks of all texts, and how many each text has."""
-        parts = [chunks(text, self.at_marks) for text in texts]
+        parts = [self.cut(text) for text in texts]
         seen = set().union(*parts)
         if len(self.place) + len(seen) > self.capacity:
             self._clear()

@@ -33,7 +33,8 @@ def unescaped(text: Column) -> Column:
 def turns_as_replies(turns: DataFrame) -> DataFrame:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one path.
 
-    Rows follow each other by turn; rows of the same turn by role, then text.
+    Rows follow each other by turn; rows of the same turn by role, then text.  Rows
+    without a ``conv_id`` are one conversation.
     """
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     return turns.select("conv_id", "turn", "role", "text").withColumn("node", place).select(
@@ -42,31 +43,31 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
         F.lit(0.0).alias("score"))
 
 
-def reply_paths(nodes: DataFrame, longest: int = 1 << 20) -> DataFrame:
+def reply_paths(nodes: DataFrame) -> DataFrame:
     """``tree``, ``leaf``, ``node``, ``up``: every message on the path above each last message.
 
     Each round joins the paths found so far with links twice as long, so the number
     of rounds grows with the logarithm of the longest path.  Messages that answer
-    in a circle have no first one: a path of over ``longest`` messages is an error.
+    each other in a circle are an error; they are known by a path of more replies than
+    the largest tree has messages.
     """
     links = materialize(nodes.where("parent is not null").select("tree", "node", "parent")
                         .join(nodes.select("tree", F.col("node").alias("parent")), ["tree", "parent"]))
+    most = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     answered = links.select("tree", F.col("parent").alias("node"))
     parts = [materialize(nodes.select("tree", "node").join(answered, ["tree", "node"], "left_anti")
                          .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("up")))]
     step = 1
-    while True:
-        more = materialize(reduce(DataFrame.union, parts).join(links, ["tree", "node"]).select(
-            "tree", "leaf", F.col("parent").alias("node"), (F.col("up") + step).alias("up")))
-        if more.isEmpty():
-            return reduce(DataFrame.union, parts)
-        parts.append(more)
+    while not links.isEmpty():
+        if step >= most:
+            raise ValueError("replies form a circle")
+        parts.append(materialize(reduce(DataFrame.union, parts).join(links, ["tree", "node"]).select(
+            "tree", "leaf", F.col("parent").alias("node"), (F.col("up") + step).alias("up"))))
         step *= 2
-        if step > longest:
-            raise ValueError(f"replies form a circle, or a path of over {longest} messages")
         links = materialize(links.join(
             links.select("tree", F.col("node").alias("parent"), F.col("parent").alias("above")),
             ["tree", "parent"]).select("tree", "node", F.col("above").alias("parent")))
+    return reduce(DataFrame.union, parts)
 
 
 def format_conversations(messages: DataFrame, branches: int | None = None) -> DataFrame:
@@ -78,8 +79,12 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
     ``loss_spans`` are the start (from 1) and length, in characters, of the
     assistant's texts.  NULL roles and texts are empty; of rows that repeat a node
     the first by parent, role and text counts; replies to an unknown message start
-    a path of their own.
+    a path of their own.  Messages without a ``tree`` form one; those without a ``node``
+    count as one that nothing answers.  An empty table gives no rows.
     """
+    # In structs, NULLs are equal and join.
+    messages = messages.withColumns({"tree": F.struct("tree"), "node": F.struct("node"),
+                                     "parent": F.when(F.col("parent").isNotNull(), F.struct(F.col("parent").alias("node")))})
     nodes = materialize(messages.groupBy("tree", "node").agg(
         F.min(F.struct("parent", F.coalesce("role", F.lit("")).alias("role"),
                        F.coalesce("text", F.lit("")).alias("text"),
@@ -105,7 +110,7 @@ def format_conversations(messages: DataFrame, branches: int | None = None) -> Da
         best = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
         formatted = formatted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
     return formatted.select(
-        "tree", "leaf", "rank",
+        "tree.tree", F.col("leaf.node").alias("leaf"), "rank",
         F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("conversation"),
         F.transform(F.filter("turns", lambda t: t["learnt"]),
                     lambda t: F.struct(t["start"].alias("start"), t["size"].alias("size"))).alias("loss_spans"))

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textblocks as tb
-from starmart.llm.chunks import ChunkTokens
+from starmart.llm.chunks import ChunkTokens, spaced_chunks
 
 SPACE = "▁"
+#: Pairs of tokens that a transducer remembers before it starts anew.
+MOST_PAIRS = 2_000_000
 _counters: dict[str, ChunkTokens] = {}
 
 
@@ -49,6 +51,10 @@ class CountingTransducer:
     def __init__(self, ranks: dict[str, int]):
         self.ranks = ranks
         self.beginnings = {piece[:n] for piece in ranks for n in range(1, len(piece) + 1)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew without compiled transitions, which bounds their memory."""
         self.whole: dict[tuple[str, str], bool] = {}
         self.states: dict[tuple, State] = {}
         self.start = self.state("", (None,), (0,))
@@ -115,8 +121,13 @@ def _counter(path: str) -> ChunkTokens:
     """Counts by chunk, kept for a task's Python process: a chunk's one "id" is its count."""
     if path not in _counters:
         machine = CountingTransducer(piece_ranks(path))
-        _counters[path] = ChunkTokens(
-            lambda texts: [(machine.count(text.replace(" ", SPACE)),) for text in texts])
+
+        def count(texts):
+            if len(machine.whole) > MOST_PAIRS:
+                machine.forget()
+            return [(machine.count(text.replace(" ", SPACE)),) for text in texts]
+
+        _counters[path] = ChunkTokens(count, spaced_chunks)
     return _counters[path]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import textblocks as tb
-from starmart.llm.chunks import ChunkTokens
+from starmart.llm.chunks import ChunkTokens, chunks
 from starmart.llm.shared_files import create, open_ranges
 from starmart.session import materialize, scratch_path
 
@@ -91,7 +92,7 @@ def _tokens_of(path: str) -> ChunkTokens:
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         _tokenizers[path] = ChunkTokens(
             lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)],
-            at_marks=True)
+            partial(chunks, at_marks=True))
     return _tokenizers[path]
 
 

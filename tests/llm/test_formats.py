@@ -34,10 +34,20 @@ def test_digests_of_linear_conversations(spark):
     assert row.loss_sha256 == hashlib.sha256(f"{control}é\n".encode()).hexdigest()
 
 
-def test_circular_replies_are_an_error(spark):
-    nodes = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (1, 3, 1)], "tree long, node long, parent long")
+@pytest.mark.parametrize("replies", [[(1, 1, 2), (1, 2, 1), (1, 3, 1)], [(1, 1, 2), (1, 2, 1)], [(1, 1, 1)]])
+def test_circular_replies_are_an_error(spark, replies):
     with pytest.raises(ValueError, match="circle"):
-        conversations.reply_paths(nodes, longest=8)
+        conversations.reply_paths(spark.createDataFrame(replies, "tree long, node long, parent long"))
+
+
+def test_conversations_without_id_and_none_at_all(spark):
+    """Made-up turns of a conversation without an id, and one of many turns."""
+    turns = [(None, 1, "assistant", "b"), (None, 0, "user", "a"), *((5, i, "user", str(i)) for i in range(70))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    digests = {r.conv_id: r for r in conversations.conversation_digests(table).collect()}
+    assert {i: r.n_turns for i, r in digests.items()} == {None: 2, 5: 70}
+    assert digests[None].turns_sha256 == hashlib.sha256(b"user\na\nassistant\nb\n").hexdigest()
+    assert conversations.conversation_digests(table.limit(0)).count() == 0
 
 
 def test_archives(spark):

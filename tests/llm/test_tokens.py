@@ -30,6 +30,25 @@ def test_transducer_counts_like_the_library(docs, texts, vocabularies):
     assert all(r.over_limit == (want[r.doc_id] > 100) for r in rows)
 
 
+def test_counts_of_odd_texts_equal_the_library(spark, vocabularies):
+    """Random made-up texts of pieces that meet white space, with CR LF behind marks."""
+    path = os.path.join(vocabularies, "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    parts = ["Hello,\r\n", ";\r\n", "}\r\n", "\r", "\n", "\t", " ", "  ", "word", " the", "é", "日本", ".", "\x1c", "\xa0", "▁", "1", "{"]
+    random = np.random.default_rng(11)
+    texts = ["".join(random.choice(parts, random.integers(1, 25))) for _ in range(3000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(table, path).collect()}
+    assert got == {i: len(ids) for i, ids in enumerate(library.encode(texts))}
+
+
+def test_transducer_starts_anew(vocabularies):
+    machine = token_counts.CountingTransducer(token_counts.piece_ranks(os.path.join(vocabularies, "piece_bpe_32k.model")))
+    before = machine.count("▁some▁words▁here")
+    machine.forget()
+    assert not machine.whole and machine.count("▁some▁words▁here") == before
+
+
 def test_records_hold_all_ids_in_order(docs, texts, vocabularies):
     path = os.path.join(vocabularies, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
