@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import star as star_plans
 from starmart.plans.typed import typed_sales
+from starmart.session import materialize
 from starmart.sinks import stores
-from starmart.sources import deliveries
+from starmart.sources.intake import Intake
 from starmart.sources.staging import read_staging
 from starmart.warehouse import marts_of
 
@@ -50,10 +51,11 @@ def load_star_schema(typed: DataFrame, root: str | None = None,
                      jdbc: Mapping[str, str] | None = None) -> None:
     """Build and write the seven star tables of the typed sale rows.
 
-    Each table is its own plan over the staging scan; Catalyst prunes every
-    scan to the columns that table needs, and the dimensions shuffle once each
-    on their key, after a map-side survivor pass.
+    The parsed rows are stored once, so no table parses or hashes staging again.  Each
+    table is its own plan over them; Catalyst prunes every scan to the columns that table
+    needs, and the dimensions shuffle once each on their key, after a map-side survivor pass.
     """
+    typed = materialize(star_plans.source_columns(typed))
     for name in star_plans.STAR_TABLE_NAMES:
         write_star_table(star_plans.star_table(typed, name), name, root, jdbc)
 
@@ -77,15 +79,18 @@ def build_marts(star: Mapping[str, DataFrame], stores_root: str,
 
 
 def full_refresh(spark: SparkSession, staging_path: str, deliveries_path: str,
-                 star_root: str, stores_root: str) -> DataFrame:
-    """Append new CSV deliveries to staging, reload the star schema, rebuild the marts.
+                 intake_root: str, star_root: str, stores_root: str) -> DataFrame:
+    """Take new CSV deliveries into staging, reload the star schema, rebuild the marts.
 
-    Files with a malformed record are rejected whole and not appended.  The
+    Staging is the table at ``staging_path`` and what the intake at ``intake_root`` has
+    taken in (see :mod:`starmart.sources.intake`), so a run after a stop adds nothing
+    twice; files with a malformed record are rejected whole.  The
     star tables are written under ``star_root`` and read back from there, so
     the marts are built from what was stored and the mart build does not
     recompute the load.  Returns :func:`build_marts`' row count per mart.
     """
-    accepted, _rejected = deliveries.read_deliveries(spark, deliveries_path)
-    deliveries.append_to_staging(accepted, staging_path)
-    load_star_schema(typed_sales(read_staging(spark, staging_path)), star_root)
+    intake = Intake(spark, intake_root)
+    intake.add(deliveries_path)
+    staging = read_staging(spark, staging_path).unionByName(intake.rows())
+    load_star_schema(typed_sales(staging), star_root)
     return build_marts(read_star(spark, star_root), stores_root)

@@ -10,10 +10,10 @@ Three kinds of store receive every mart:
   NULL fields written explicitly.
 
 Relational tables are written over JDBC (truncate and append, schema and
-table created if missing).  The three mart stores are written in file form:
+table created if missing).  The columnar store is a database reached over JDBC
+(:mod:`starmart.sinks.columnar`) or, like the other two, written in file form:
 Parquet for the columnar and keyed tables, JSON lines for documents.  The file
-forms give each store's write semantics without a running service; the DDL
-builders below give the matching table definitions for the real services.
+forms give each store's write semantics without a running service.
 
 Before anything is cleared, the mart is computed in full and stored (see
 :func:`starmart.session.materialize`): a failing mart never leaves a store
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.grouping import decimals_to_double, drop_null_keys
-from starmart.schemas import MART_TABLES, SERVING_KEY, SERVING_SORT, struct_of
+from starmart.schemas import MART_TABLES, SERVING_KEY, SERVING_SORT
 from starmart.session import materialize
+from starmart.sinks import jdbc
+from starmart.sinks.columnar import ColumnarStore
 from starmart.sinks.serving import ServingTable
 
 SINKS = ("columnar", "wide_column", "document")
@@ -100,75 +102,6 @@ def upsert_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(new_aligned)
 
 
-# DDL text for the live stores ---------------------------------------------------
-
-def _clickhouse_type(dtype: T.DataType) -> str:
-    if isinstance(dtype, T.DecimalType):
-        return f"Decimal({dtype.precision}, {dtype.scale})"
-    simple = {
-        T.IntegerType: "Int32", T.LongType: "Int64", T.DoubleType: "Float64",
-        T.StringType: "String", T.DateType: "Date", T.TimestampType: "DateTime64(6)",
-        T.BooleanType: "Bool",
-    }
-    return simple[type(dtype)]
-
-
-def clickhouse_ddl(schema: T.StructType, database: str, table: str,
-                   order_by: Sequence[str]) -> list[str]:
-    """Statements that create the columnar database and sorted table if missing.
-
-    Precision comes from the frame's own decimal types, so sums never overflow
-    the stored type; every column is ``Nullable`` (NULL keys form a group in
-    the marts), hence ``allow_nullable_key``.
-    """
-    cols = ", ".join(f"`{f.name}` Nullable({_clickhouse_type(f.dataType)})"
-                     for f in schema.fields)
-    order = ", ".join(f"`{c}`" for c in order_by)
-    return [
-        f"CREATE DATABASE IF NOT EXISTS `{database}`",
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) ENGINE = MergeTree "
-        f"ORDER BY ({order}) SETTINGS allow_nullable_key = 1",
-    ]
-
-
-def _cql_type(dtype: T.DataType) -> str:
-    simple = {
-        T.IntegerType: "int", T.LongType: "bigint", T.DoubleType: "double",
-        T.StringType: "text", T.DateType: "date", T.TimestampType: "timestamp",
-        T.BooleanType: "boolean", T.DecimalType: "decimal",
-    }
-    return simple[type(dtype)]
-
-
-def cassandra_ddl(schema: T.StructType, keyspace: str, table: str,
-                  primary_key: Sequence[str], replication: int = 1) -> list[str]:
-    """CQL that creates the keyspace and keyed table if missing (first key column partitions)."""
-    cols = ", ".join(f"{f.name} {_cql_type(f.dataType)}" for f in schema.fields)
-    key = f"(({primary_key[0]}){''.join(', ' + k for k in primary_key[1:])})"
-    return [
-        f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = "
-        f"{{'class': 'SimpleStrategy', 'replication_factor': {replication}}}",
-        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({cols}, PRIMARY KEY {key})",
-    ]
-
-
-def run_jdbc_statements(spark: SparkSession, url: str, properties: Mapping[str, str],
-                        statements: Sequence[str]) -> None:
-    """Run DDL statements on the driver over one JDBC connection (schema setup only)."""
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        stmt = conn.createStatement()
-        for s in statements:
-            stmt.execute(s)
-        stmt.close()
-    finally:
-        conn.close()
-
-
 # Writers -------------------------------------------------------------------------
 
 def write_sorted(df: DataFrame, path: str, sort_keys: Sequence[str]) -> None:
@@ -189,38 +122,11 @@ def write_jdbc_truncate(df: DataFrame, url: str, table: str,
        .option("truncate", "true").options(**properties).mode("overwrite").save())
 
 
-def ensure_schema(spark: SparkSession, url: str, properties: Mapping[str, str],
-                  schema: str) -> None:
-    """Create the relational schema ``schema`` unless the database already has it.
-
-    The check reads the driver's schema list, so it works on databases without
-    ``CREATE SCHEMA IF NOT EXISTS``; names compare case-insensitively, as
-    unquoted SQL names do.
-    """
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
-    try:
-        found = conn.getMetaData().getSchemas()
-        names = set()
-        while found.next():
-            names.add(found.getString(1).lower())
-        found.close()
-        if schema.lower() not in names:
-            stmt = conn.createStatement()
-            stmt.execute(f"CREATE SCHEMA {schema}")
-            stmt.close()
-    finally:
-        conn.close()
-
-
 def replace_relational_table(df: DataFrame, url: str, schema: str, table: str,
                              properties: Mapping[str, str]) -> None:
     """Make ``schema.table`` hold exactly ``df``'s rows: schema created if missing,
     table created if missing, otherwise truncated and appended to."""
-    ensure_schema(df.sparkSession, url, properties, schema)
+    jdbc.ensure_schema(df.sparkSession, url, properties, schema)
     write_jdbc_truncate(df, url, f"{schema}.{table}", properties)
 
 
@@ -277,18 +183,23 @@ def document_overwrite(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish_marts(marts: Mapping[str, DataFrame], root: str,
-                  wide_column: bool = True, document: bool = True) -> DataFrame:
+                  wide_column: bool = True, document: bool = True,
+                  columnar: ColumnarStore | None = None) -> DataFrame:
     """Send every mart to every enabled store under ``root``; report rows each received.
 
     Each mart is computed once and stored, then written to the columnar store
-    (all rows), the wide-column store (non-NULL keys only, upserted by key: rows
+    (all rows; the database ``columnar`` if given), the wide-column store (non-NULL keys only, upserted by key: rows
     of keys that no longer occur stay) and the document store (all rows).  The report has one row per (mart, sink) with the rows
     sent, counted from the stored frames.
     """
     base = root.rstrip("/")
     sent: dict[tuple[str, str], DataFrame] = {}
     for name, df in marts.items():
-        stored = columnar_refresh(df, f"{base}/columnar/{name}", name)
+        if columnar is None:
+            stored = columnar_refresh(df, f"{base}/columnar/{name}", name)
+        else:
+            stored = materialize(df)
+            columnar.refresh(stored, name)
         sent[(name, "columnar")] = stored
         if wide_column:
             keys = SERVING_KEY[name]
@@ -308,11 +219,6 @@ def publish_marts(marts: Mapping[str, DataFrame], root: str,
     return out
 
 
-def mart_schema(name: str) -> T.StructType:
-    """Declared schema of a mart as a Spark struct."""
-    return struct_of(MART_TABLES[name])
-
-
 # Reference SQL (DuckDB) ------------------------------------------------------
 # What each store holds after a write, stated over the marts and served tables.
 

@@ -48,12 +48,13 @@ def _file_name() -> F.Column:
     return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
 
-def parse_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def parse_deliveries(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every record of every CSV file under ``path``, with its file and malformed marker.
 
     Columns: the fifty staging columns, ``source_file``, the raw text of a
     record whose field count is not fifty (else NULL), and an id that increases
-    with the record's position inside its file.
+    with the record's position inside its file.  A carriage return at the very end of a
+    record belongs to its line end, also where quotes enclose it.
     """
     reader = (
         spark.read.schema(PARSE_SCHEMA)
@@ -88,22 +89,22 @@ def parse_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """One row per file with a malformed record: how many, and the first one's position.
+def records_by_file(parsed: DataFrame) -> DataFrame:
+    """Per file: its records, how many are malformed, and the first one's position.
 
     Positions are 1-based and count records after the header.  ``parsed`` is a
     stored parse: Spark refuses to read the malformed marker alone from raw files.
     """
-    per_file = parsed.groupBy("source_file").agg(
-        F.min(_POSITION).alias("_first"),
-        F.count(F.col(MALFORMED)).alias("bad_records"),
-        F.min(F.when(F.col(MALFORMED).isNotNull(), F.col(_POSITION))).alias("_first_bad"),
-    )
-    return per_file.where(F.col("bad_records") > 0).select(
-        F.col("source_file").alias("file_name"),
-        F.col("bad_records").cast("bigint"),
-        (F.col("_first_bad") - F.col("_first") + 1).cast("bigint").alias("first_bad_record"),
-    )
+    first_bad = F.min(F.when(F.col(MALFORMED).isNotNull(), F.col(_POSITION)))
+    return parsed.groupBy("source_file").agg(
+        F.count("*").alias("records"), F.count(F.col(MALFORMED)).alias("bad_records"),
+        (first_bad - F.min(_POSITION) + 1).cast("bigint").alias("first_bad_record"))
+
+
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """One row per file with a malformed record: how many, and the first one's position."""
+    return records_by_file(parsed).where(F.col("bad_records") > 0).select(
+        F.col("source_file").alias("file_name"), "bad_records", "first_bad_record")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -121,13 +122,3 @@ def read_deliveries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
 def stack_with_staging(staging: DataFrame, delivered: DataFrame) -> DataFrame:
     """Staging rows and delivered rows as one bag, matched by column name, repeats kept."""
     return staging.select(*DELIVERY_COLUMNS).unionByName(delivered.select(*DELIVERY_COLUMNS))
-
-
-def append_to_staging(delivered: DataFrame, staging_path: str, loaded_at=None) -> None:
-    """Append accepted delivery rows to the staging table at ``staging_path``.
-
-    ``loaded_at`` (default: the time of the write) stamps every row of this load.
-    """
-    stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
-    (delivered.select(*DELIVERY_COLUMNS, stamp.alias("loaded_at"))
-     .write.mode("append").parquet(staging_path))

@@ -4,8 +4,11 @@ import csv
 import io
 import os
 
+import pytest
+
 from starmart.schemas import RAW_COLUMNS
 from starmart.sources import deliveries
+from starmart.sources.intake import Intake
 
 
 def _record(values):
@@ -80,3 +83,31 @@ def test_both_line_ends_in_one_file(spark, scratch):
     assert sorted((r.source_file, r[RAW_COLUMNS[-1]]) for r in accepted.fillna("NULL").collect()) == [
         ("a.csv", "NULL"), ("a.csv", "Peru"), ("b.csv", "Chile"), ("b.csv", "Peru")]
     assert [r.file_name for r in rejected.collect()] == ["c.csv"]
+
+
+def test_deliveries_are_taken_in_once(spark, scratch, monkeypatch):
+    """Made-up files that arrive over three runs, of which the second stops before its list of files is written."""
+    folder, header = os.path.join(scratch, "in"), ",".join(RAW_COLUMNS)
+    os.mkdir(folder)
+    intake = Intake(spark, os.path.join(scratch, "intake"))
+    _write(folder, "a [1].csv", [_record({}), _record({})], "\n")
+    _write(folder, "bad.csv", [_record({}), "1,2"], "\n")
+    assert {(r.file_name, r.records, r.reason) for r in intake.add(folder).collect()} == {
+        ("a [1].csv", 2, None), ("bad.csv", 2, "1 of 2 records have not 50 fields, the first of them is record 2")}
+    assert intake.add(folder).count() == 0 and intake.rows().count() == 2
+
+    _write(folder, "b.csv", [_record({})], "\n")
+    with open(os.path.join(folder, "empty.csv"), "w") as file:
+        file.write(header + "\n")
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "records_by_file", lambda parsed: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            intake.add(folder)
+    assert intake.rows().count() == 2
+    assert {r.file_name for r in intake.add(folder).collect()} == {"b.csv", "empty.csv"}
+    assert sorted(r.source_file for r in Intake(spark, intake.root).rows().collect()) == ["a [1].csv", "a [1].csv", "b.csv"]
+
+    # The rejected file arrives again, mended.
+    _write(folder, "bad.csv", [_record({})], "\n")
+    intake.add(folder)
+    assert intake.rows().count() == 4 and intake.files().count() == 5

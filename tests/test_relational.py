@@ -3,7 +3,10 @@
 import datetime as dt
 import uuid
 
-from starmart.sinks import stores
+import pytest
+from pyspark.sql import functions as F
+
+from starmart.sinks import columnar, jdbc, stores
 from starmart.sources import relational
 
 from staging_rows import staging_frame
@@ -39,6 +42,52 @@ def test_staging_round_trip_keeps_every_row_and_value(spark):
     assert back.count() == 4
 
 
+def test_reads_are_even_with_one_large_delivery(spark):
+    """A third of all rows come from one load; some have no line number or none that is usual."""
+    url = fresh_url()
+    small = [{"id": str(i % 40 + 1), "loaded_at": dt.datetime(2021, 1, 1 + i % 25, i % 3)} for i in range(1600)]
+    large = [{"id": str(i + 1) if i % 50 else None, "loaded_at": dt.datetime(2021, 2, 3)} for i in range(800)]
+    staging = staging_frame(spark, [*small, *large, {"id": "it's"}])
+    stores.replace_relational_table(staging, url, "stage", "sale_rows", DERBY)
+    back = relational.read_staging_jdbc(spark, url, "stage.sale_rows", 12, DERBY)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2401 and len(sizes) >= 12 and max(sizes) <= 2 * 2401 / len(sizes)
+    assert back.exceptAll(staging).count() == 0
+    # Rows that arrive between the count and the read are read too.
+    predicates = relational.even_predicates(spark, url, "stage.sale_rows", relational.STAGING_LEVELS, 12, DERBY)
+    late = staging_frame(spark, [{"id": "zz"}, {"id": "777777", "loaded_at": dt.datetime(2030, 1, 1)}])
+    late.write.format("jdbc").option("url", url).option("dbtable", "stage.sale_rows").options(**DERBY).mode("append").save()
+    assert spark.read.jdbc(url, "stage.sale_rows", predicates=predicates, properties=DERBY).count() == 2403
+
+
+def test_a_failed_refresh_leaves_the_old_mart(spark):
+    """Made-up mart rows; the second refresh fails after some of its rows were written."""
+    store = columnar.ColumnarStore(fresh_url(), "marts", DERBY, columnar.DERBY)
+    schema = "year int, month int, total_revenue decimal(22,2)"
+    old = spark.createDataFrame([(2020, 1, None), (None, None, None)], schema)
+    store.refresh(old, "mart_time_sales")
+    broken = spark.range(100, numPartitions=4).selectExpr(
+        "cast(id as int) year", "cast(if(id = 99, raise_error('stop'), 1) as int) month", "cast(1 as decimal(22,2)) total_revenue")
+    with pytest.raises(Exception, match="stop"):
+        store.refresh(broken, "mart_time_sales")
+    assert sorted(r.year or 0 for r in store.read(old, "mart_time_sales").collect()) == [0, 2020]
+    store.refresh(broken.where("year < 60"), "mart_time_sales")
+    assert store.read(old, "mart_time_sales").count() == 60
+    tables = spark.read.format("jdbc").option("url", store.url).options(**DERBY).option(
+        "query", "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").load()
+    assert [r[0].lower() for r in tables.collect()] == ["mart_time_sales"]
+
+
+def test_statements_for_a_merge_tree_store(spark):
+    frame = spark.createDataFrame([], "year int, month int, total_revenue decimal(22,2)")
+    create, swap = columnar.CLICKHOUSE
+    assert create(frame.schema, "marts", "t", ("year", "month"))[1] == (
+        "CREATE TABLE IF NOT EXISTS `marts`.`t` (`year` Nullable(Int32), `month` Nullable(Int32), "
+        "`total_revenue` Nullable(Decimal(22, 2))) ENGINE = MergeTree ORDER BY (`year`, `month`) "
+        "SETTINGS allow_nullable_key = 1")
+    assert swap("marts", "t", "n", True) == ["EXCHANGE TABLES `marts`.`n` AND `marts`.`t`", "DROP TABLE `marts`.`n`"]
+
+
 def test_range_read_keeps_null_range_values(spark):
     url = fresh_url()
     df = spark.createDataFrame([(1, "a"), (None, "b"), (5, None), (5, "c"), (9, "d")],
@@ -51,10 +100,10 @@ def test_range_read_keeps_null_range_values(spark):
 
 def test_replace_keeps_table_definition(spark):
     url = fresh_url()
-    stores.ensure_schema(spark, url, DERBY, "dw")
-    stores.ensure_schema(spark, url, DERBY, "dw")
-    stores.run_jdbc_statements(spark, url, DERBY,
-                               ['CREATE TABLE dw.t ("k" INT, "v" VARCHAR(40))'])
+    jdbc.ensure_schema(spark, url, DERBY, "dw")
+    jdbc.ensure_schema(spark, url, DERBY, "dw")
+    jdbc.run_statements(spark, url, DERBY,
+                        ['CREATE TABLE dw.t ("k" INT, "v" VARCHAR(40))'])
     old = spark.createDataFrame([(1, "old"), (2, "gone")], "k int, v string")
     new = spark.createDataFrame([(1, "new"), (3, "added")], "k int, v string")
     stores.replace_relational_table(old, url, "dw", "t", DERBY)
