@@ -66,14 +66,6 @@ def decimals_to_double(df: DataFrame) -> DataFrame:
     ])
 
 
-def columns_to_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The named columns to double, the rest unchanged, column order kept."""
-    wanted = set(columns)
-    return df.select(*[
-        F.col(c).cast("double").alias(c) if c in wanted else F.col(c) for c in df.columns
-    ])
-
-
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key columns are all present."""
     cond = F.lit(True)

@@ -21,7 +21,7 @@ without a single-task step over the data:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,22 +71,46 @@ def rank_distinct_keys(keys: DataFrame, order: Sequence[tuple[str, str]], rank_c
     )
 
 
-def global_dense_rank(df: DataFrame, order: Sequence[tuple[str, str]], rank_col: str,
-                      ranges: int | None = None) -> DataFrame:
-    """Add ``rank_col``: the dense rank of each row by ``order`` over the whole table.
+def global_dense_ranks(df: DataFrame, orders: Mapping[str, Sequence[tuple[str, str]]],
+                       ranges: int | None = None) -> DataFrame:
+    """Add the dense rank of each row over the whole table, for several orders of the same columns.
 
-    ``order`` is a list of ``(column, 'asc' | 'desc')``; descending puts NULL last
-    and ascending NULL first.  Rows tie only when every sort column ties.
+    ``orders`` maps each rank column to a list of ``(column, 'asc' | 'desc')``; descending
+    puts NULL last and ascending NULL first.  Rows tie only when every sort column ties.
+    The distinct keys are taken, and the ranks joined back, once for all orders.
     """
-    names = [name for name, _ in order]
-    ranked = rank_distinct_keys(df.select(*names).distinct(), order, rank_col, ranges)
-    renamed = ranked.select(
-        *[F.col(c).alias(f"_rank_key{i}") for i, c in enumerate(names)], F.col(rank_col))
+    names = sorted({name for order in orders.values() for name, _ in order})
+    if any(sorted(name for name, _ in order) != names for order in orders.values()):
+        raise ValueError("all orders must sort by the same columns")
+    ranked = df.select(*names).distinct()
+    for rank_col, order in orders.items():
+        ranked = rank_distinct_keys(ranked, order, rank_col, ranges)
+    renamed = ranked.select(*[F.col(c).alias(f"_rank_key{i}") for i, c in enumerate(names)], *orders)
     cond = [df[c].eqNullSafe(renamed[f"_rank_key{i}"]) for i, c in enumerate(names)]
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_rank_key{i}" for i in range(len(names))])
 
 
+def global_dense_rank(df: DataFrame, order: Sequence[tuple[str, str]], rank_col: str,
+                      ranges: int | None = None) -> DataFrame:
+    """Add ``rank_col``: the dense rank of each row by ``order`` over the whole table."""
+    return global_dense_ranks(df, {rank_col: order}, ranges)
+
+
+def ranked_up_to(df: DataFrame, order: Sequence[tuple[str, str]], rank_col: str, k: int) -> DataFrame:
+    """The rows of dense rank 1 to ``k``, however many tie, without ranking the others.
+
+    The ``k`` best distinct keys give the threshold; their few rows are broadcast and
+    find everything that ties with them.
+    """
+    names = [name for name, _ in order]
+    best = df.select(*names).distinct().orderBy(*sort_exprs(order)).limit(k)
+    numbered = best.select(*[F.col(c).alias(f"_rank_key{i}") for i, c in enumerate(names)],
+                           F.row_number().over(Window.orderBy(*sort_exprs(order))).alias(rank_col))
+    cond = [df[c].eqNullSafe(numbered[f"_rank_key{i}"]) for i, c in enumerate(names)]
+    return df.join(F.broadcast(numbered), cond).drop(*[f"_rank_key{i}" for i in range(len(names))])
+
+
 def row_positions(df: DataFrame, order: Sequence[tuple[str, str]], position_col: str,
                   ranges: int | None = None) -> DataFrame:
     """Add 1-based positions over the whole table; ``order`` must make rows unique."""

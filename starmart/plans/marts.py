@@ -16,22 +16,52 @@ to six places first.  Ranks are exact dense ranks over the whole mart
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.rounding import mean_from_sum, ratio_half_even
 from starmart.operators.grouping import attach_group_total
-from starmart.operators.ranking import global_dense_rank
+from starmart.operators.ranking import global_dense_rank, global_dense_ranks
 from starmart.schemas import MART_TABLES, conform
 from starmart.session import materialize
 
 
+#: The fact columns by which each mart groups sales before it looks at anything else.
+SALE_KEYS: dict[str, tuple[str, ...]] = {
+    "mart_product_sales": ("product_id",),
+    "mart_customer_sales": ("customer_id",),
+    "mart_time_sales": ("date_key",),
+    "mart_store_sales": ("store_key",),
+    "mart_supplier_sales": ("supplier_key", "product_id"),
+    "mart_product_quality": ("product_id",),
+}
+
+
+def _revenue() -> Column:
+    return F.sum("total_price").cast("decimal(22,2)")
+
+
+def _lines(fact: DataFrame) -> Column:
+    """Sale lines: the rows of the fact table, or what the rows of :func:`partial_sums` stand for."""
+    return F.sum("lines") if "lines" in fact.columns else F.count(F.lit(1))
+
+
+def partial_sums(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sales added up by ``keys``, in the columns of the fact table and ``lines``.
+
+    Sums of sums are sums, so a mart can be built from these rows instead of the fact
+    table, and the sums of several deliveries can be united and summed again.
+    """
+    return fact.groupBy(*keys).agg(
+        _revenue().alias("total_price"), F.sum("sale_quantity").alias("sale_quantity"), _lines(fact).alias("lines"))
+
+
 def _by_key(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.groupBy(*keys).agg(
-        F.sum("total_price").alias("total_revenue"),
-        F.sum("sale_quantity").alias("total_units_sold"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+        _revenue().alias("total_revenue"), F.sum("sale_quantity").alias("total_units_sold"),
+        _lines(fact).alias("lines"))
 
 
 def _left_dimension(agg: DataFrame, dim: DataFrame, key: str, attrs: dict[str, str]) -> DataFrame:
@@ -58,10 +88,9 @@ def mart_product_sales(fact: DataFrame, dim_product: DataFrame, ranked: bool = T
     if not ranked:
         return _unranked(totals, "mart_product_sales")
     base = materialize(totals)
-    out = global_dense_rank(
-        base, [("total_units_sold", "desc"), ("total_revenue", "desc")], "rank_by_units")
-    out = global_dense_rank(
-        out, [("total_revenue", "desc"), ("total_units_sold", "desc")], "rank_by_revenue")
+    out = global_dense_ranks(base, {
+        "rank_by_units": [("total_units_sold", "desc"), ("total_revenue", "desc")],
+        "rank_by_revenue": [("total_revenue", "desc"), ("total_units_sold", "desc")]})
     out = attach_group_total(
         out, ["product_category"], "total_revenue", "category_total_revenue")
     return conform(out, MART_TABLES["mart_product_sales"])
@@ -75,7 +104,7 @@ def mart_product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def customer_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per fact customer id: country, spend, sale lines and average check (no rank)."""
     agg = fact.groupBy("customer_id").agg(
-        F.sum("total_price").alias("total_spent"), F.count(F.lit(1)).alias("orders_count"))
+        _revenue().alias("total_spent"), _lines(fact).alias("orders_count"))
     joined = _left_dimension(agg, dim_customer, "customer_id", {"country": "customer_country"})
     return joined.withColumn(
         "avg_check", ratio_half_even(F.col("total_spent"), F.col("orders_count")))
@@ -93,7 +122,7 @@ def mart_customer_sales(fact: DataFrame, dim_customer: DataFrame, ranked: bool =
 
 def mart_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     per_day = fact.groupBy("date_key").agg(
-        F.sum("total_price").alias("total_revenue"), F.count(F.lit(1)).alias("orders_count"))
+        _revenue().alias("total_revenue"), _lines(fact).alias("orders_count"))
     dated = _left_dimension(per_day, dim_date, "date_key", {"year": "year", "month": "month"})
     per_month = dated.groupBy("year", "month").agg(
         F.sum("total_revenue").alias("total_revenue"),
@@ -107,7 +136,7 @@ def mart_time_sales(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def mart_store_sales(fact: DataFrame, dim_store: DataFrame, ranked: bool = True) -> DataFrame:
     agg = fact.groupBy("store_key").agg(
-        F.sum("total_price").alias("total_revenue"), F.count(F.lit(1)).alias("orders_count"))
+        _revenue().alias("total_revenue"), _lines(fact).alias("orders_count"))
     joined = _left_dimension(agg, dim_store, "store_key", {
         "name": "store_name", "city": "store_city", "country": "store_country"})
     totals = joined.withColumn(
@@ -129,7 +158,7 @@ def mart_supplier_sales(
     (supplier, product) line counts, priced once per pair, and summed per supplier.
     """
     pairs = fact.groupBy("supplier_key", "product_id").agg(
-        F.sum("total_price").alias("total_revenue"), F.count(F.lit(1)).alias("orders_count"))
+        _revenue().alias("total_revenue"), _lines(fact).alias("orders_count"))
     priced = _left_dimension(pairs, dim_product, "product_id", {"price": "price"})
     per_supplier = priced.groupBy("supplier_key").agg(
         F.sum("total_revenue").alias("total_revenue"),

@@ -13,52 +13,73 @@ NULL group, so a NULL city is never confused with the country total.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.rounding import pct_change
 from starmart.operators.grouping import labelled_counts, top_k
+from starmart.operators.ranking import ranked_up_to, row_positions, sort_exprs
 from starmart.plans.marts import mart_sql
-from starmart.schemas import MART_LINES_COLUMN, MART_REVENUE_COLUMN, conform, spec
+from starmart.schemas import MART_LINES_COLUMN, MART_REVENUE_COLUMN, SERVING_KEY, conform, spec
+from starmart.session import materialize
 
 
 def _entities(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
-def _ranked_top(mart: DataFrame, key: str, rank: str, k: int, columns: list[str]) -> DataFrame:
-    head = top_k(_entities(mart, key), [(rank, "asc"), (key, "asc")], k)
+def _ranked_top(mart: DataFrame, key: str, order: list[tuple[str, str]], rank: str, k: int,
+                with_ties: bool, columns: list[str]) -> DataFrame:
+    """The first ``k`` entities by rank and key; ``with_ties``, all of rank 1 to ``k``.
+
+    Only the head of the mart is ranked.  The mart's row without a key has a rank too
+    but is no entity.
+    """
+    if with_ties:
+        rows = _entities(ranked_up_to(materialize(mart), order, rank, k), key)
+        head = row_positions(rows, [(rank, "asc"), (key, "asc")], "position")
+    else:
+        # At most one row has no key, so one row more is enough.
+        rows = top_k(mart, [*order, (key, "asc")], k + 1, "_place")
+        ranked = rows.withColumn(rank, F.dense_rank().over(Window.orderBy(*sort_exprs(order))))
+        head = top_k(_entities(ranked, key), [("_place", "asc")], k)
     return head.select(F.col("position").cast("int").alias("position"), *columns)
 
 
-def top_products(mart_product_sales: DataFrame, k: int = 10) -> DataFrame:
-    """Best-selling products: first ``k`` by ``rank_by_units``, then product id."""
+def top_products(mart_product_sales: DataFrame, k: int = 10, with_ties: bool = False) -> DataFrame:
+    """Best-selling products: first ``k`` by units, then revenue, then product id."""
     return _ranked_top(
-        mart_product_sales, "product_id", "rank_by_units", k,
+        mart_product_sales, "product_id", [("total_units_sold", "desc"), ("total_revenue", "desc")],
+        "rank_by_units", k, with_ties,
         ["product_id", "product_name", "product_category", "total_units_sold",
          "total_revenue", "rank_by_units"])
 
 
-def top_customers(mart_customer_sales: DataFrame, k: int = 10) -> DataFrame:
-    """Customers with the highest spend: first ``k`` by ``rank_by_total_spent``, then id."""
+def top_customers(mart_customer_sales: DataFrame, k: int = 10, with_ties: bool = False) -> DataFrame:
+    """Customers with the highest spend: first ``k`` by spend, then sale lines, then id."""
     return _ranked_top(
-        mart_customer_sales, "customer_id", "rank_by_total_spent", k,
+        mart_customer_sales, "customer_id", [("total_spent", "desc"), ("orders_count", "desc")],
+        "rank_by_total_spent", k, with_ties,
         ["customer_id", "customer_country", "total_spent", "orders_count",
          "rank_by_total_spent"])
 
 
-def top_stores(mart_store_sales: DataFrame, k: int = 5) -> DataFrame:
-    """Stores with the highest revenue: first ``k`` by ``rank_by_revenue``, then key."""
+def top_stores(mart_store_sales: DataFrame, k: int = 5, with_ties: bool = False) -> DataFrame:
+    """Stores with the highest revenue: first ``k`` by revenue, then sale lines, then key."""
     return _ranked_top(
-        mart_store_sales, "store_key", "rank_by_revenue", k,
+        mart_store_sales, "store_key", [("total_revenue", "desc"), ("orders_count", "desc")],
+        "rank_by_revenue", k, with_ties,
         ["store_key", "store_name", "store_city", "store_country", "total_revenue",
          "orders_count", "rank_by_revenue"])
 
 
-def top_suppliers(mart_supplier_sales: DataFrame, k: int = 5) -> DataFrame:
-    """Suppliers with the highest revenue: first ``k`` by ``rank_by_revenue``, then key."""
+def top_suppliers(mart_supplier_sales: DataFrame, k: int = 5, with_ties: bool = False) -> DataFrame:
+    """Suppliers with the highest revenue: first ``k`` by revenue, then sale lines, then key."""
     return _ranked_top(
-        mart_supplier_sales, "supplier_key", "rank_by_revenue", k,
+        mart_supplier_sales, "supplier_key", [("total_revenue", "desc"), ("orders_count", "desc")],
+        "rank_by_revenue", k, with_ties,
         ["supplier_key", "supplier_name", "supplier_country", "total_revenue",
          "orders_count", "rank_by_revenue"])
 
@@ -252,6 +273,30 @@ def preview_rows(mart: DataFrame, key: str, n: int = 5) -> DataFrame:
     return _entities(mart, key).orderBy(F.col(key).asc()).limit(n)
 
 
+def mart_entities(marts: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the six marts in common columns, to compare one state of the marts with another.
+
+    ``entity`` is a row's key as text, a month being ``year * 100 + month``; measures
+    that a mart lacks are NULL.
+    """
+    names = {
+        "label": ("product_name", "customer_country", "store_name", "supplier_name"),
+        "revenue": ("total_revenue", "total_spent"), "units": ("total_units_sold",),
+        "lines": ("sales_count", "orders_count"), "average": ("avg_check", "avg_order_value", "avg_product_price"),
+        "revenue_rank": ("rank_by_revenue", "rank_by_total_spent")}
+    columns = spec("mart string, entity string, label string, revenue decimal(22,2), units bigint, lines bigint, "
+                   "average decimal(23,2), revenue_rank int")
+    parts = []
+    for mart, df in marts.items():
+        keys = SERVING_KEY[mart]
+        entity = F.col(keys[0]) if len(keys) == 1 else F.col("year") * 100 + F.col("month")
+        parts.append(conform(df.select(
+            F.lit(mart).alias("mart"), entity.alias("entity"),
+            *(next((F.col(c) for c in found if c in df.columns), F.lit(None)).alias(out)
+              for out, found in names.items())), columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
     """One labelled row count per mart."""
     return labelled_counts(marts, "mart", "row_count")

@@ -80,6 +80,13 @@ ORDER_DATE = "_sale_date"
 ORDER_ROW = "_sale_row_id"
 
 
+def source_columns(typed: DataFrame) -> DataFrame:
+    """The columns of typed sale rows that the star tables are made of."""
+    used = {source for spec in DIMENSIONS.values() for _, source in (spec["key"], *spec["attributes"])}
+    used |= {"sale_row_id", "sale_date_dt", "sale_quantity_int", "sale_total_price_dec"}
+    return typed.select(*(c for c in typed.columns if c in used))
+
+
 def dimension_candidates(typed: DataFrame, name: str, *carried: str) -> DataFrame:
     """Rows of one dimension before survivor selection: key, attributes, ordering and ``carried`` fields."""
     spec = DIMENSIONS[name]

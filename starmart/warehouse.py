@@ -33,13 +33,13 @@ class StarTables(Mapping):
     """The seven star tables of one typed frame, each built when first read.
 
     A job that needs only the fact table never defines the dimensions; with
-    ``stored``, each table is computed once and kept (see
+    ``stored``, the parsed rows and each table are computed once and kept (see
     :func:`starmart.session.materialize`), for jobs that read the star several
     times: the fact is nine narrow columns, the dimensions one row per key.
     """
 
     def __init__(self, typed_rows: DataFrame, stored: bool = False):
-        self._typed = typed_rows
+        self._typed = materialize(star_plans.source_columns(typed_rows)) if stored else typed_rows
         self._stored = stored
         self._built: dict[str, DataFrame] = {}
 
@@ -64,24 +64,28 @@ def star(spark: SparkSession, folder: str, stored: bool = False) -> StarTables:
 
 
 def marts_of(star_tables: Mapping[str, DataFrame], names=None,
-             ranked: bool = True) -> dict[str, DataFrame]:
+             ranked: bool = True, sales: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Marts built from star tables; ``names`` limits which (default all six).
 
-    Without ``ranked`` they lack their ranks and group totals, which cost a sort of
+    ``sales`` gives each mart its sales as partial sums, in place of the fact table.  Without ``ranked`` they lack their ranks and group totals, which cost a sort of
     the whole mart each; the other columns and the rows are the same.
     """
     s = star_tables
+
+    def fact(name: str) -> DataFrame:
+        return s["fact_sales"] if sales is None else sales[name]
+
     builders = {
         "mart_product_sales": lambda: mart_plans.mart_product_sales(
-            s["fact_sales"], s["dim_product"], ranked),
+            fact("mart_product_sales"), s["dim_product"], ranked),
         "mart_customer_sales": lambda: mart_plans.mart_customer_sales(
-            s["fact_sales"], s["dim_customer"], ranked),
-        "mart_time_sales": lambda: mart_plans.mart_time_sales(s["fact_sales"], s["dim_date"]),
-        "mart_store_sales": lambda: mart_plans.mart_store_sales(s["fact_sales"], s["dim_store"], ranked),
+            fact("mart_customer_sales"), s["dim_customer"], ranked),
+        "mart_time_sales": lambda: mart_plans.mart_time_sales(fact("mart_time_sales"), s["dim_date"]),
+        "mart_store_sales": lambda: mart_plans.mart_store_sales(fact("mart_store_sales"), s["dim_store"], ranked),
         "mart_supplier_sales": lambda: mart_plans.mart_supplier_sales(
-            s["fact_sales"], s["dim_supplier"], s["dim_product"], ranked),
+            fact("mart_supplier_sales"), s["dim_supplier"], s["dim_product"], ranked),
         "mart_product_quality": lambda: mart_plans.mart_product_quality(
-            s["fact_sales"], s["dim_product"]),
+            fact("mart_product_quality"), s["dim_product"]),
     }
     wanted = list(builders) if names is None else list(names)
     return {n: builders[n]() for n in wanted}

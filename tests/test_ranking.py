@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.ranking import global_dense_rank, row_positions
+from starmart.operators.ranking import global_dense_rank, global_dense_ranks, ranked_up_to, row_positions
 
 
 def _table(spark):
@@ -42,3 +42,19 @@ def test_row_positions(spark):
     df = _table(spark).select("id")
     got = {r.id: r.pos for r in row_positions(df, [("id", "desc")], "pos", 30).collect()}
     assert got == {i: 3000 - i for i in range(3000)}
+
+
+def test_head_with_ties_equals_the_whole_rank(spark):
+    df = _table(spark)
+    order = [("a", "desc"), ("b", "desc")]
+    want = {i: r for i, r in _expected(df, order).items() if r <= 5}
+    head = ranked_up_to(df, order, "r", 5)
+    assert {r.id: r.r for r in head.collect()} == want and len(want) > 5
+
+
+def test_ranks_in_two_orders_of_the_same_columns(spark):
+    df = _table(spark)
+    orders = {"x": [("a", "desc"), ("b", "desc")], "y": [("b", "desc"), ("a", "desc")]}
+    rows = global_dense_ranks(df, orders).collect()
+    for name, order in orders.items():
+        assert {r.id: r[name] for r in rows} == _expected(df, order)
