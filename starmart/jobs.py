@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import pipeline
 from starmart import warehouse as wh
 from starmart.operators.ranking import global_dense_rank as rank_whole_table
-from starmart.plans import analytics, baskets, history, loyalty, matching, modeling, quality, reports
+from starmart.plans import (analytics, anonymity, baskets, history, loyalty, matching, modeling, quality,
+                            recommending, repair, reports, sequences)
 from starmart.plans import marts as mart_plans
 from starmart.schemas import MART_NAMES
 from starmart.session import scratch_path
@@ -130,7 +131,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products(wh.mart(spark, folder, "mart_product_sales"), 10)
+    return reports.top_products(wh.mart(spark, folder, "mart_product_sales", ranked=False), 10)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +143,7 @@ def product_rating_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(wh.mart(spark, folder, "mart_customer_sales"), 10)
+    return reports.top_customers(wh.mart(spark, folder, "mart_customer_sales", ranked=False), 10)
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +167,7 @@ def monthly_avg_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_stores(wh.mart(spark, folder, "mart_store_sales"), 5)
+    return reports.top_stores(wh.mart(spark, folder, "mart_store_sales", ranked=False), 5)
 
 
 def sales_by_store_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +179,7 @@ def store_avg_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_suppliers(wh.mart(spark, folder, "mart_supplier_sales"), 5)
+    return reports.top_suppliers(wh.mart(spark, folder, "mart_supplier_sales", ranked=False), 5)
 
 
 def supplier_avg_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +376,34 @@ def store_supplier_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.store_supplier_matching(star["dim_store"], star["dim_supplier"], star["fact_sales"])
 
 
+def receipt_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each till line charged against the list price valid when it was paid."""
+    return history.receipt_price_check(read_table(spark, folder, "receipt_lines"), dim_product_history(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    star = wh.star(spark, folder)
+    return recommending.product_recommendations(star["fact_sales"], star["dim_product"])
+
+
+def next_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.purchase_sequences(read_table(spark, folder, "receipt_lines"))
+
+
+def repaired_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with recovered dates and amounts; what stays unreadable is written aside."""
+    typed = wh.typed(spark, folder)
+    _written(spark, "unreadable", repair.unreadable_rows(typed))
+    return _written(spark, "repaired_sales", repair.repaired_sales(typed))
+
+
+def anonymised_sales(spark: SparkSession, folder: str) -> DataFrame:
+    star = wh.star(spark, folder)
+    return _written(spark, "anonymised_sales", anonymity.anonymised_sales(
+        star["fact_sales"], star["dim_customer"], star["dim_product"]))
+
+
 # Incremental loads -----------------------------------------------------------
 
 def resume_star_load(spark: SparkSession, folder: str) -> DataFrame:

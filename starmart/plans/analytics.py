@@ -10,6 +10,8 @@ no report needs the date dimension.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,19 +194,19 @@ def approx_sale_amount_quantiles(
     return conform(out, spec("p double, amount decimal(12,2)"))
 
 
-def approx_top_products(fact: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Products with at least ``share`` of all sale lines, with their line counts.
+def approx_top_products(fact: DataFrame, share: float = HEAVY_SHARE, tracked: int = 10_000) -> DataFrame:
+    """Products with at least ``share`` of all sale lines, with their estimated line counts, in one pass.
 
-    Counts are exact: the per-product count is combined inside each task before
-    the shuffle, so a product that holds a third of all rows still sends one
-    partial count per task, and the threshold is a scalar subquery over the
-    same scan's total.  Exact counts meet any error bound the report promises.
+    Each task keeps a summary of frequent items that counts up to ``tracked`` products at once, and the
+    summaries are merged.  An estimate is off by less than ``4 / tracked`` of all lines.  The cut is made at three quarters
+    of ``share``: every product with that share appears, and none with under half of it.
     """
-    rows = fact.where(F.col("product_id").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    out = counts.where(F.col("lines") >= F.lit(share) * total)
-    return conform(out, spec("product_id int, lines bigint"))
+    least = 0.75 * share
+    summary = fact.where(F.col("product_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(product_id, {math.ceil(1 / least)}, {tracked})").alias("top"), F.count("*").alias("n"))
+    counts = summary.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= least * F.col("n"))
+    return conform(counts.select(F.col("t.item").alias("product_id"), F.col("t.count").alias("lines")),
+                   spec("product_id int, lines bigint"))
 
 
 # Reference SQL over the staging table (DuckDB) --------------------------------

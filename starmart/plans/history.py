@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.survivor import earliest_first, keep_survivor
 from starmart.plans import star
+from starmart.schemas import conform, spec
 
 #: A change of any of these starts a new version of a product.
 VERSIONED = ("name", "category", "price", "rating")
@@ -32,6 +33,34 @@ def dim_product_history(typed: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def _month(time: Column) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def receipt_price_check(receipts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each receipt line with the list price of its product at the time, and the discount given.
+
+    ``versions`` is the product history.  A version is listed once for each month in which it
+    is valid and receipts were written; lines meet it by product and month.  A product that is on a
+    third of all lines is thus spread over its months, and no line meets versions of other times.
+    """
+    sold = receipts.agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last")).first()
+    ends = F.least(F.coalesce(_month(F.col("valid_to")), _month(F.lit(sold.last))), _month(F.lit(sold.last)))
+    begins = F.greatest(_month(F.col("valid_from")), _month(F.lit(sold.first)))
+    monthly = versions.where(begins <= ends).select(
+        F.col("product_id").alias("_product"), F.col("price").alias("list_price"), "valid_from", "valid_to",
+        F.explode(F.sequence(begins, ends)).alias("_month"))
+    valid = (F.col("valid_from") <= F.col("sold_at")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("sold_at")))
+    priced = receipts.withColumn("_sold_month", _month(F.col("sold_at"))).join(
+        monthly, (F.col("product_id") == F.col("_product")) & (F.col("_sold_month") == F.col("_month")) & valid, "left")
+    listed = F.col("list_price") * F.col("quantity")
+    return conform(
+        priced.withColumns({"list_amount": listed, "discount": listed - F.col("amount")}),
+        spec("receipt_id bigint, line_no int, product_id bigint, quantity int, amount decimal(12,2), "
+             "list_price decimal(12,2), list_amount decimal(23,2), discount decimal(24,2)"))
+
+
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """The rows of each file's latest load; earlier loads of the file are replaced whole."""
     latest = rows.groupBy(F.col("source_file").alias("_file")).agg(F.max("loaded_at").alias("_latest"))
