@@ -168,7 +168,8 @@ def _judged(docs: DataFrame, host: str, min_words: int, max_repeat_percent: int,
                         ).withColumn("text_key", F.xxhash64("host", "text"))
     template = _template_lines(texts.select("text_key", "host", "text"), max_documents)
     counts = "".join(f", {name} long" for name in _COUNTS)
-    return texts.join(template, "text_key", "left").select("row", "host", "text", "template").mapInArrow(
+    # The lists grow with the corpus, so the join is planned for its full size at once, without a sort of the texts.
+    return texts.join(template.hint("shuffle_hash"), "text_key", "left").select("row", "host", "text", "template").mapInArrow(
         _judge(min_words, max_repeat_percent),
         f"row {texts.schema['row'].dataType.simpleString()}{counts}, base_failed boolean, kept boolean, text string")
 
