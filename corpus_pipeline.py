@@ -3,6 +3,9 @@
 ``STAGES`` lists (name, function) pairs.  A function takes the documents that the
 stage before kept and the folder with the other tables; all but the last return
 documents with the same columns.
+
+After the first stage, which judges rows, documents are rejected by ``doc_id``: rows that
+repeat one are rejected together, and rows without one stay.
 """
 
 from __future__ import annotations
