@@ -46,19 +46,26 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a half) of every text.
+def toxicity_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
+    """``feature`` and ``weight`` learnt from labelled documents outside the :func:`held_out` fifth.
 
-    ``labels`` has ``doc_id`` and ``toxic``.  A fifth of the documents, marked by
-    ``held_out``, never lends its labels, so accuracy can be measured on it.  Of
-    the other labels at most ``max_rows`` are learnt, chosen by a hash of
-    ``doc_id``, which bounds the training task.  NULL labels are left out.  NULL
-    and empty texts are scored like a text without any telling word.
+    At most ``max_rows`` labels are learnt, chosen by a hash of ``doc_id``, which
+    bounds the training task.  NULL labels are left out.
     """
     chosen = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
               .select("doc_id", F.col("toxic").alias("label")).distinct()
               .orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return score_texts(docs, train_weights(sample, hashed_features), hashed_features).select(
+    return train_weights(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), hashed_features)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a half) of every text.
+
+    ``labels`` has ``doc_id`` and ``toxic``.  A fifth of the documents, marked by
+    ``held_out``, never lends its labels, so accuracy can be measured on it; of the
+    others at most ``max_rows`` are learnt.  NULL and empty texts are scored like a
+    text without any telling word.
+    """
+    return score_texts(docs, toxicity_weights(docs, labels, max_rows), hashed_features).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
