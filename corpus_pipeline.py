@@ -4,24 +4,32 @@
 stage before kept and the folder with the other tables; all but the last return
 documents with the same columns.
 
-After the first stage, which judges rows, documents are rejected by ``doc_id``: rows that
-repeat one are rejected together, and rows without one stay.
+Every stage judges rows, not ids: rows that repeat a ``doc_id``, or have none, are
+kept or dropped each by itself.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_pairs, decontamination, line_quality, simhash, toxicity
+from starmart.llm import byte_pairs, decontamination, hashed_linear, line_quality, simhash, toxicity
 from starmart.session import materialize, scratch_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``rejected`` doesn't return.
+
+    It gets the texts with the number of their row as ``doc_id``.  The numbers are stored
+    with the rows, so they stay when a task is run again.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")))
+    numbered = rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    gone = rejected(numbered).select(F.col("doc_id").alias("row"))
+    return rows.join(gone, "row", "left_anti").select("document.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,18 +41,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, toxicity.toxicity_scores(docs, labels).where("predicted = 1"))
+    weights = toxicity.toxicity_weights(docs, labels)
+    return _without(docs, lambda rows: hashed_linear.score_texts(
+        rows, weights, toxicity.hashed_features).where("score >= 0.5"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Keep the first row of each group of near copies."""
+    return _without(docs, lambda rows: simhash.near_duplicate_groups(rows).where("doc_id != component_id"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, lambda rows: decontamination.contamination(rows, benchmark).where("contaminated"))
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
