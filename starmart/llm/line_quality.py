@@ -34,6 +34,9 @@ WINDOW, BANDS, BY_WINDOW, BY_LINE = 5, 16, 3, 7
 _FACTORS = np.random.default_rng(7).integers(
     1, 2**63, (BANDS, BY_WINDOW + BY_LINE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Bytes of text looked at together; the arrays made for them take some fifty times as much.
+SLICE_BYTES = 1 << 18
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -89,7 +92,7 @@ def _bands(lines: _Lines) -> np.ndarray:
 
 def _signatures(batches):
     """The distinct lines of each text, and its bands."""
-    for batch in tb.text_slices(batches):
+    for batch in tb.text_slices(batches, size=SLICE_BYTES):
         lines = _Lines(batch)
         new = ~tb.repeats(lines.keys, lines.owner)[1]
         worded = np.flatnonzero(np.diff(lines.first_word))
@@ -102,7 +105,7 @@ def _signatures(batches):
 def _judge(min_words: int, max_repeat_percent: int):
     """Measure and judge texts, and take the template lines out of those that are kept."""
     def judge(batches):
-        for batch in tb.text_slices(batches):
+        for batch in tb.text_slices(batches, size=SLICE_BYTES):
             lines = _Lines(batch)
             data, offsets, words, first = lines.data, lines.offsets, lines.words, lines.first_word
             characters = np.concatenate([[0], np.cumsum(~CONTINUATION[data], dtype=np.int64)])

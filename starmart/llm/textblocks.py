@@ -52,12 +52,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Split batches by rows into slices of about ``SLICE_BYTES`` of text; a longer text is alone."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Split batches by rows into slices of about ``size`` bytes of text; a longer text is alone."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-            part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+            part = np.cumsum(sizes, dtype=np.int64) // size
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield batch.slice(start, end - start)
