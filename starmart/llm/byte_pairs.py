@@ -187,7 +187,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 150_000) ->
 
     blocks = texts.mapInArrow(
         split, "doc_ids array<long>, counts array<int>, places array<int>, rare array<string>")
-    return blocks.withColumn("rare", merged(F.col("rare"), table)).mapInArrow(
+    # Stored in between, a task needs one Python worker at a time instead of two.
+    return materialize(blocks.withColumn("rare", merged(F.col("rare"), table))).mapInArrow(
         join, "doc_id long, ids array<int>")
 
 
