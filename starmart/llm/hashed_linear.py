@@ -83,11 +83,8 @@ def train_weights(texts: DataFrame, features_of: Features, min_documents: int =
         _trainer(features_of, min_documents, epochs, alpha, beta, l1, l2), "feature long, weight double"))
 
 
-def score_texts(docs: DataFrame, weights: DataFrame, features_of: Features) -> DataFrame:
-    """``doc_id``, ``text`` rows as ``doc_id``, ``score``: the probability of label 1.
-
-    Whole texts are scored.  NULL and empty texts have the score of the bias alone.
-    """
+def _scored(rows: DataFrame, weights: DataFrame, features_of: Features) -> DataFrame:
+    """``row``, ``text`` as ``row``, ``score``; what ``row`` holds is passed on."""
     table = weights.orderBy("feature").toArrow()
     keys = table["feature"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
@@ -104,8 +101,22 @@ def score_texts(docs: DataFrame, weights: DataFrame, features_of: Features) -> D
                 pairs = np.unique(np.stack([owner[hit], at[hit]]), axis=1)
                 total += np.bincount(pairs[0], values[pairs[1]], len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))],
-                ["doc_id", "score"])
+                [batch["row"], pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))],
+                ["row", "score"])
+
+    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+
+
+def score_texts(docs: DataFrame, weights: DataFrame, features_of: Features) -> DataFrame:
+    """``doc_id``, ``text`` rows as ``doc_id``, ``score``: the probability of label 1.
+
+    Whole texts are scored.  NULL and empty texts have the score of the bias alone.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("row"), "text")
+    return _scored(rows, weights, features_of).withColumnRenamed("row", "doc_id")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, score double")
+def rows_below(docs: DataFrame, weights: DataFrame, features_of: Features, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores under ``limit``."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return _scored(rows, weights, features_of).where(F.col("score") < limit).select("row.*")

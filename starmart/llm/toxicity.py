@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textblocks as tb
-from starmart.llm.hashed_linear import score_texts, train_weights
+from starmart.llm.hashed_linear import rows_below, score_texts, train_weights
 
 #: Bytes that separate words: ASCII other than letters and digits.
 NO_WORD = tb.char_table(bytes(
@@ -69,3 +69,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000)
     return score_texts(docs, toxicity_weights(docs, labels, max_rows), hashed_features).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def harmless_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> DataFrame:
+    """The rows of ``docs`` that :func:`toxicity_scores` predicts as not toxic, each judged by itself."""
+    return rows_below(docs, toxicity_weights(docs, labels, max_rows), hashed_features)

@@ -23,7 +23,7 @@ def _corpus(spark):
     rows += [(None, _words("unnamed")), (None, f"vile {_words('nameless')}"), (1, f"vile {_words('twice')}")]
     rows += [(3, _words("copied")), (3, _words("copied")), (None, _words("copied")), (2, _words("leak"))]
     documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
-        "doc_id", "text", "'en' as lang", "cast(null as string) as source", "length(text) as n_chars", "7 as row")
+        "doc_id", "text", "'en' as lang", "cast(null as string) as source", "length(text) as n_chars", "7 as row", "8 as key")
     labels = spark.createDataFrame(
         [(i, int(i >= 100)) for i in [*range(4, 80), *range(100, 180)]] + [(None, 1), (5000, None)],
         "doc_id long, toxic int")
