@@ -4,32 +4,29 @@
 stage before kept and the folder with the other tables; all but the last return
 documents with the same columns.
 
-Every stage judges rows, not ids: rows that repeat a ``doc_id``, or have none, are
-kept or dropped each by itself.
+Every stage judges texts, not ids: rows that repeat a ``doc_id``, or have none, are
+kept or dropped each by its own text.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_pairs, decontamination, hashed_linear, line_quality, simhash, toxicity
+from starmart.llm import byte_pairs, decontamination, line_quality, simhash, toxicity
 from starmart.session import materialize, scratch_path
 
 
-def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``rejected`` doesn't return.
+def _text_key() -> Column:
+    """Tells texts apart; rows with the same text share the verdict on it."""
+    return F.xxhash64("text")
 
-    It gets the texts with the number of their row as ``doc_id``.  The numbers are stored
-    with the rows, so they stay when a task is run again.
-    """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")))
-    numbered = rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
-    gone = rejected(numbered).select(F.col("doc_id").alias("row"))
-    return rows.join(gone, "row", "left_anti").select("document.*")
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their key as ``doc_id``."""
+    return docs.select(_text_key().alias("doc_id"), "text")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,20 +38,25 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    weights = toxicity.toxicity_weights(docs, labels)
-    return _without(docs, lambda rows: hashed_linear.score_texts(
-        rows, weights, toxicity.hashed_features).where("score >= 0.5"))
+    return toxicity.harmless_documents(docs, labels)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first row of each group of near copies."""
-    return _without(docs, lambda rows: simhash.near_duplicate_groups(rows).where("doc_id != component_id"))
+    """Keep one row of each group of near copies; of those with its text, that with the smallest id."""
+    groups = simhash.near_duplicate_groups(_keyed(docs))
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    # Equal texts are reduced to one in each task before they are shuffled.
+    texts = docs.groupBy(_text_key().alias("key")).agg(
+        F.min_by(F.struct(*docs.columns), F.struct("doc_id")).alias("document"))
+    return texts.join(chosen, "key", "left_semi").select("document.*")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, lambda rows: decontamination.contamination(rows, benchmark).where("contaminated"))
+    found = decontamination.contamination(_keyed(docs), benchmark).where("contaminated")
+    rows = docs.select(_text_key().alias("key"), F.struct(*docs.columns).alias("document"))
+    return rows.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
