@@ -6,15 +6,16 @@ linked, and linked texts form one group.
 
 Fingerprints are compared in shards.  With ``radius`` bits allowed to differ,
 two linked fingerprints agree entirely on at least one of ``radius + 1`` bands
-of bits, so each fingerprint joins one shard per band, and a shard that grows
-large is split again by bands of the remaining bits.  A shard's BK-tree keeps
-children by their Hamming distance to the parent; a search follows only edges
-within the radius.  Shards never exceed the fingerprints that share their bits,
-whatever the number of copies, because equal fingerprints are merged first.
+of bits, so each fingerprint joins one shard per band.  A large shard is split in
+the same way by the bits that still vary in it, until all shards are small, so a
+big group of slightly edited copies is spread over many tasks.  A shard's BK-tree
+keeps children by their Hamming distance to the parent; a search follows only
+edges within the radius.  Equal fingerprints are merged first.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -132,33 +133,37 @@ def shard_links(members: list[tuple[int, int]], radius: int) -> list[tuple[int,
     return links
 
 
-def _bands(value: Column, width: int, count: int) -> list[tuple[int, int, Column]]:
-    """(first bit, bits, content) of ``count`` bands that cover the low ``width`` bits."""
-    edges = [round(i * width / count) for i in range(count + 1)]
-    return [(a, b - a, F.shiftrightunsigned(value, a).bitwiseAND((1 << (b - a)) - 1))
-            for a, b in zip(edges, edges[1:])]
-
-
-def _banded(points: DataFrame, radius: int, large: int) -> DataFrame:
-    """``shard``, ``fingerprint``, ``id``: each point once for each shard that it belongs to."""
-    fp = F.col("fingerprint")
-    shards = points.select("fingerprint", "id", F.explode(F.array(*[
-        # The bits that the band leaves over are rotated to the low end.
-        F.struct((F.lit(i << 32) + content).alias("shard"), F.lit(BITS - bits).alias("left"),
-                 F.shiftrightunsigned(fp, start + bits).bitwiseOR(
-                     F.shiftleft(fp, BITS - start - bits) if start + bits < BITS else F.lit(0))
-                 .alias("rest"))
-        for i, (start, bits, content) in enumerate(_bands(fp, BITS, radius + 1))])).alias("s")
-    ).select("fingerprint", "id", "s.*")
-    crowded = shards.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > large)
-    marked = shards.join(crowded, "shard", "left")
-    narrow = min(BITS - bits for _, bits, _ in _bands(fp, BITS, radius + 1))
-    again = F.transform(F.array(*[
-        F.lit(i << 16) + content
-        for i, (_, _, content) in enumerate(_bands(F.col("rest"), narrow, radius + 1))]),
-        lambda part: part + 1)
-    return marked.select("fingerprint", "id", "shard", F.explode(
-        F.when(F.col("n").isNull(), F.array(F.lit(0).cast("long"))).otherwise(again)).alias("part"))
+def _band_masks(varying: Column, count: int) -> Column:
+    """The set bits of ``varying``, dealt out over ``count`` masks."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)),
+                    lambda bit: F.call_function("shiftrightunsigned", varying, bit).bitwiseAND(1) == 1)
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda band: F.aggregate(
+        F.filter(bits, lambda _, place: place % count == band), F.lit(0).cast("long"),
+        lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))))
+
+
+def _split(points: DataFrame) -> DataFrame:
+    """Each point once for each of its ``masks``, in a part with those that agree on the mask's bits."""
+    return points.select("fingerprint", "id", F.explode(F.transform(
+        "masks", lambda mask, band: F.xxhash64("part", band, F.col("fingerprint").bitwiseAND(mask)))).alias("part"))
+
+
+def _shards(points: DataFrame, radius: int, large: int) -> DataFrame:
+    """``part``, ``fingerprint``, ``id``: points within ``radius`` of each other share a part."""
+    parts = materialize(_split(points.select(
+        "fingerprint", "id", F.lit(0).alias("part"), _band_masks(F.lit(-1).cast("long"), radius + 1).alias("masks"))))
+    small = []
+    while True:
+        varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+        crowded = materialize(
+            parts.groupBy("part").agg(F.count("*").alias("n"), varying.alias("varying"))
+            # With fewer varying bits all points of a part are linked.
+            .where((F.col("n") > large) & (F.bit_count("varying") > radius))
+            .select("part", _band_masks(F.col("varying"), radius + 1).alias("masks")))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, small, parts)
+        small.append(parts.join(crowded, "part", "left_anti"))
+        parts = materialize(_split(parts.join(crowded, "part")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, seed: int = 42,
@@ -168,7 +173,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
     ``radius`` differing bits.  Texts without words, NULL included, have the
     fingerprint zero and are linked like any other.  Shards of more than ``large``
-    fingerprints are split once more; this changes the work, never the links.
+    fingerprints are split; this changes the work, never the links.  Rows that repeat
+    a ``doc_id`` are returned one by one; an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words, seed))
     points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
@@ -181,10 +187,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                                  ["a", "b"])
 
-    shards = _banded(points, radius, large).repartition("shard", "part").sortWithinPartitions(
-        "shard", "part", "fingerprint")
-    groups = connected_components(shards.select("shard", "part", "fingerprint", "id")
-                                  .mapInArrow(link, "a long, b long"))
+    shards = _shards(points, radius, large).repartition("part").sortWithinPartitions("part", "fingerprint")
+    groups = connected_components(shards.mapInArrow(link, "a long, b long"))
     group_of = points.join(groups, points.id == groups.node, "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return prints.join(group_of, "fingerprint").select(
@@ -192,8 +196,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def _members(batches):
-    """Rows of a sorted partition as ((shard, part), fingerprint, id)."""
+    """Rows of a sorted partition as (part, fingerprint, id)."""
     for batch in batches:
         prints = batch["fingerprint"].to_numpy().view(np.uint64).tolist()
-        yield from zip(zip(batch["shard"].to_pylist(), batch["part"].to_pylist()), prints,
-                       batch["id"].to_pylist())
+        yield from zip(batch["part"].to_pylist(), prints, batch["id"].to_pylist())

@@ -108,6 +108,30 @@ def test_fingerprint_groups(docs, texts):
         assert {tuple(r) for r in simhash.near_duplicate_groups(docs, large=large).collect()} == want
 
 
+def test_crowded_shards_are_split_until_small(spark):
+    """Made-up fingerprints around one centre: every close pair shares a part, and no part stays large."""
+    random = np.random.default_rng(11)
+    prints = list({int(sum(1 << int(b) for b in random.choice(64, random.integers(0, 9), replace=False)))
+                   for _ in range(1500)})
+    points = spark.createDataFrame([(int(np.uint64(p).astype(np.int64)), i) for i, p in enumerate(prints)],
+                                   "fingerprint long, id long")
+    parts = {}
+    for row in simhash._shards(points, 4, 40).collect():
+        parts.setdefault(row.part, set()).add(row.id)
+    assert max(map(len, parts.values())) <= 40
+    together = {pair for part in parts.values() for pair in combinations(sorted(part), 2)}
+    close = {(i, j) for i, j in combinations(range(len(prints)), 2) if (prints[i] ^ prints[j]).bit_count() <= 4}
+    assert len(close) > 1000 and close <= together
+
+
+def test_groups_of_odd_tables(spark, docs):
+    """Rows that repeat an id are kept one by one; an empty table gives no rows."""
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None), (0, "")], "doc_id long, text string")
+    groups = simhash.near_duplicate_groups(rows).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups)) == [(0, 0), (1, 1), (1, 1), (2, 0)]
+    assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
 def test_tree_finds_what_a_scan_finds():
     values = np.random.default_rng(1).integers(0, 1 << 12, 300).tolist()
     tree = simhash.BKTree()
