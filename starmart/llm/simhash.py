@@ -150,8 +150,10 @@ def _split(points: DataFrame) -> DataFrame:
 
 def _shards(points: DataFrame, radius: int, large: int) -> DataFrame:
     """``part``, ``fingerprint``, ``id``: points within ``radius`` of each other share a part."""
+    bands = np.array([sum(1 << bit for bit in range(band, BITS, radius + 1)) for band in range(radius + 1)], np.uint64)
     parts = materialize(_split(points.select(
-        "fingerprint", "id", F.lit(0).alias("part"), _band_masks(F.lit(-1).cast("long"), radius + 1).alias("masks"))))
+        "fingerprint", "id", F.lit(0).alias("part"),
+        F.array(*(F.lit(mask).cast("long") for mask in bands.view(np.int64).tolist())).alias("masks"))))
     small = []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
