@@ -169,7 +169,7 @@ def _shards(points: DataFrame, radius: int, large: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, seed: int = 42,
-                          large: int = 256) -> DataFrame:
+                          large: int = 1000) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
