@@ -32,6 +32,10 @@ _EDGE = "."
 _MAPS = 8192
 #: Longer words are merged where they occur.
 _LONGEST = 40
+#: Slices of text stored in a file; each takes about a megabyte, and a task reads a file at once.
+FILE_SLICES = 16
+#: Characters of texts without a cut that a task counts before it hands on their words.
+_UNCUT = 1 << 23
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,6 +105,7 @@ def merged(words: Column, ranks: Column) -> Column:
 def _count_words(batches):
     """Words and their counts, summed over as much of a partition as fits."""
     counts: Counter = Counter()
+    uncut = 0
     split = regex.compile(SPLIT).findall
 
     def rows():
@@ -116,9 +121,12 @@ def _count_words(batches):
     for batch in tb.text_slices(batches):
         for text in batch["text"].to_pylist():
             if text:
-                counts.update(chunks(text, at_marks=True))
-        if len(counts) > 150_000:
+                parts = chunks(text, at_marks=True)
+                counts.update(parts)
+                uncut += len(text) if len(parts) == 1 else 0
+        if len(counts) > 150_000 or uncut > _UNCUT:
             yield rows()
+            uncut = 0
     yield rows()
 
 
@@ -188,7 +196,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = 150_000) ->
     blocks = texts.mapInArrow(
         split, "doc_ids array<long>, counts array<int>, places array<int>, rare array<string>")
     # Stored in between, a task needs one Python worker at a time instead of two.
-    return materialize(blocks.withColumn("rare", merged(F.col("rare"), table))).mapInArrow(
+    return materialize(blocks.withColumn("rare", merged(F.col("rare"), table)), FILE_SLICES).mapInArrow(
         join, "doc_id long, ids array<int>")
 
 

@@ -45,11 +45,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a frame that reads the stored result."""
+def materialize(df: DataFrame, file_rows: int | None = None) -> DataFrame:
+    """Compute ``df`` once and return a frame that reads the stored result.
+
+    Parquet is read some thousand rows of a file at a time.  Where rows hold megabytes each,
+    ``file_rows`` keeps files, and so what a task holds, small.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "stored")
-    df.write.parquet(path)
+    writer = df.write.option("maxRecordsPerFile", file_rows) if file_rows else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -21,6 +21,16 @@ def test_byte_pairs_round_trip(docs, texts, vocabularies, frequent):
         i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts.items()}
 
 
+def test_long_slices_are_stored_a_few_to_a_file(spark, vocabularies, monkeypatch):
+    """Made up: five texts of over a megabyte, each a slice of its own, in one partition."""
+    monkeypatch.setattr(byte_pairs, "FILE_SLICES", 2, raising=False)
+    table = spark.range(5).selectExpr("id as doc_id", "repeat(' word', 220000) as text").coalesce(1)
+    encoded = byte_pairs.encode(table, {**{bytes([i]): i for i in range(256)}, b" word": 256})
+    files = encoded.inputFiles()
+    assert sorted(spark.read.parquet(f).count() for f in files) == [1, 2, 2]
+    assert [r.n for r in encoded.selectExpr("size(ids) as n").collect()] == [220_000] * 5
+
+
 def test_transducer_counts_like_the_library(docs, texts, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
