@@ -43,13 +43,16 @@ def receipt_price_check(receipts: DataFrame, versions: DataFrame) -> DataFrame:
     ``versions`` is the product history.  A version is listed once for each month in which it
     is valid and receipts were written; lines meet it by product and month.  A product that is on a
     third of all lines is thus spread over its months, and no line meets versions of other times.
+
+    The monthly list is many times larger than the stored history, by whose size Spark would judge
+    it, so the join is a sorted one: no task and no driver ever holds the list.
     """
     sold = receipts.agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last")).first()
     ends = F.least(F.coalesce(_month(F.col("valid_to")), _month(F.lit(sold.last))), _month(F.lit(sold.last)))
     begins = F.greatest(_month(F.col("valid_from")), _month(F.lit(sold.first)))
     monthly = versions.where(begins <= ends).select(
         F.col("product_id").alias("_product"), F.col("price").alias("list_price"), "valid_from", "valid_to",
-        F.explode(F.sequence(begins, ends)).alias("_month"))
+        F.explode(F.sequence(begins, ends)).alias("_month")).hint("merge")
     valid = (F.col("valid_from") <= F.col("sold_at")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("sold_at")))
     priced = receipts.withColumn("_sold_month", _month(F.col("sold_at"))).join(

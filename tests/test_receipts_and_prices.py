@@ -96,3 +96,12 @@ def test_receipts_survive_restarts_and_late_lines(spark, scratch):
                      min((x[3] for x in mine if x[3] is not None), default=None), len(mine),
                      len({x[4] for x in mine} - {None}), sum(x[5] or 0 for x in mine), None))
     assert got == want
+
+
+def test_the_monthly_price_list_is_never_sent_to_every_task(spark):
+    """However small the stored history is: a version stands in the list once for each month."""
+    history = spark.createDataFrame([(1, START, None)], "product_id int, valid_from timestamp, valid_to timestamp")
+    lines = spark.createDataFrame([(i, 1, 1, 2, None, START + dt.timedelta(days=40 * i)) for i in range(50)], LINES)
+    checked = receipt_price_check(lines, history.selectExpr("*", "cast(3 as decimal(12,2)) price"))
+    assert "Broadcast" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert [int(r.list_amount) for r in checked.collect()] == [6] * 50
