@@ -26,19 +26,17 @@ DATE_PATTERN = "M/d/yyyy"
 
 # Characters the integer cast ignores around a value: ASCII control characters and space.
 _EDGE_CHARS = "".join(chr(i) for i in range(0x21))
-# Optional sign, digits, optional fraction: the shape the integer cast accepts.
-_INT_SHAPE = r"^[+-]?[0-9]*(\.[0-9]*)?$"
+# What the integer cast accepts: optional sign, digits and optional fraction, or a fraction alone.
+_WHOLE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_FRACTION_SHAPE = r"^[+-]?\.[0-9]*$"
 
 
 def parse_int(text: Column) -> Column:
     """Lenient text-to-int parse: trims, truncates a fraction, NULL on junk or overflow."""
     trimmed = F.btrim(text, F.lit(_EDGE_CHARS))
-    whole = F.substring_index(trimmed, ".", 1)
-    well_formed = trimmed.rlike(_INT_SHAPE) & ~trimmed.isin("", "+", "-")
-    return F.when(
-        well_formed,
-        F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int")),
-    )
+    # Few and short expressions: Java compiles only small methods, and a table's columns share one.
+    return F.when(trimmed.rlike(_WHOLE_SHAPE), F.substring_index(trimmed, ".", 1).try_cast("int")).when(
+        trimmed.rlike(_FRACTION_SHAPE), F.lit(0))
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
