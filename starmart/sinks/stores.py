@@ -175,9 +175,12 @@ def wide_column_upsert(df: DataFrame, mart: str, target: str,
     return sent
 
 
-def document_overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the document collection at ``path`` with ``df`` in document types."""
-    docs = materialize(normalize_document(df))
+def document_overwrite(df: DataFrame, path: str, stored: bool = False) -> DataFrame:
+    """Replace the document collection at ``path`` with ``df`` in document types.
+
+    A ``stored`` frame is written as it is; any other is computed in full first.
+    """
+    docs = normalize_document(df) if stored else materialize(normalize_document(df))
     write_documents(docs, path)
     return docs
 
@@ -207,7 +210,7 @@ def publish_marts(marts: Mapping[str, DataFrame], root: str,
             ServingTable(df.sparkSession, f"{base}/wide_column/{name}", keys).upsert(rows)
             sent[(name, "wide_column")] = rows
         if document:
-            sent[(name, "document")] = document_overwrite(stored, f"{base}/document/{name}")
+            sent[(name, "document")] = document_overwrite(stored, f"{base}/document/{name}", stored=True)
     report = [
         df.agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.lit(m).alias("mart"), F.lit(s).alias("sink"), "rows_written")
