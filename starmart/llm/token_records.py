@@ -9,6 +9,7 @@ be read in any order by range.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from functools import partial
@@ -86,12 +87,14 @@ def masked_crc(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 def _tokens_of(path: str) -> ChunkTokens:
     """The tokenizer of a task's Python process, with the chunks it has seen."""
     if path not in _tokenizers:
+        # A task has one core, and the library's threads cost more than they save on short chunks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         _tokenizers[path] = ChunkTokens(
-            lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)],
+            lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
             partial(chunks, at_marks=True))
     return _tokenizers[path]
 
