@@ -8,8 +8,9 @@ chunks are then a space and a word, and a corpus has far fewer of them than word
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 
@@ -48,7 +49,7 @@ def spaced_chunks(text: str) -> list[str]:
 
 
 class ChunkTokens:
-    """Token ids of each chunk that ``cut`` makes of the texts so far; forgets all of them at ``capacity``."""
+    """Token ids of each chunk that ``cut`` makes of the texts so far; forgets all of them beyond ``capacity``."""
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
                  cut: Callable[[str], list[str]] = chunks, capacity: int = 1_000_000):
@@ -56,15 +57,15 @@ class ChunkTokens:
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[str, int] = {}
+        # A new chunk gets the next number when it is first looked up.
+        self.place: defaultdict[str, int] = defaultdict(count().__next__)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int64)
 
     def learn(self, new: list[str]) -> None:
-        """Encode chunks that are not known yet."""
+        """Encode the chunks that were numbered last."""
         tokens = self.encode(new)
         lengths = np.fromiter(map(len, tokens), np.int64, len(new))
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, np.fromiter(
@@ -72,13 +73,12 @@ class ChunkTokens:
 
     def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the chunks of all texts, and how many each text has."""
-        parts = [self.cut(text) for text in texts]
-        seen = set().union(*parts)
-        if len(self.place) + len(seen) > self.capacity:
+        if len(self.place) > self.capacity:
             self._clear()
-        if new := [chunk for chunk in seen if chunk not in self.place]:
-            self.learn(new)
+        parts = [self.cut(text) for text in texts]
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        place = self.place
-        return np.fromiter(map(place.__getitem__, chain.from_iterable(parts)), np.int64,
-                           int(counts.sum())), counts
+        known = len(self.place)
+        places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
+        if len(self.place) > known:
+            self.learn(list(islice(reversed(self.place), len(self.place) - known))[::-1])
+        return places, counts
