@@ -3,6 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from starmart.plans import recommending
 from starmart.plans.recommending import product_recommendations
 
 
@@ -28,3 +32,25 @@ def test_held_out_purchases_are_hit_more_often_than_by_best_sellers(spark):
     hits = sum(held[c] in {i for _, i in lists[c]} for c in held)
     assert hits > 1.1 * sum(held[c] in best[c] for c in held)
     assert product_recommendations(fact.limit(0), names).count() == 0
+
+
+def test_best_new_products_are_those_of_all_pairs(spark, monkeypatch):
+    """Made-up vectors of very different lengths, in many blocks; some customers bought nearly everything."""
+    for name, size in {"LEADING": 40, "CUSTOMERS": 30, "PRODUCTS": 25}.items():
+        monkeypatch.setattr(recommending, name, size)
+    random = np.random.default_rng(3)
+    people = random.normal(size=(150, 4)).astype(np.float32)
+    things = (random.normal(size=(300, 4)) * random.pareto(1.5, (300, 1))).astype(np.float32)
+    people[0] = things[7] = 0
+    bought = [sorted(random.choice(300, 297 if i % 50 == 1 else 8, replace=False).tolist()) for i in range(150)]
+    customers = spark.createDataFrame([(i, v.tolist(), bought[i]) for i, v in enumerate(people)],
+                                      "customer_id int, features array<float>, bought array<int>")
+    products = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(things)],
+                                     "product_id int, features array<float>")
+    found = {}
+    for r in recommending.best_new_products(customers, products, 5).collect():
+        found.setdefault(r.customer_id, []).append((-round(r.score, 3), r.product_id))
+    for i, scores in enumerate(people @ things.T):
+        want = sorted((-round(float(s), 3), j) for j, s in enumerate(scores) if j not in bought[i])[:5]
+        assert [s for s, _ in sorted(found[i])[:5]] == pytest.approx([s for s, _ in want], abs=0.002)
+        assert not {j for _, j in found[i]} & set(bought[i]) and len({j for _, j in found[i]}) == len(found[i])
